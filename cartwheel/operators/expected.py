@@ -1,6 +1,7 @@
 """Registry of the DuckDB statements that state expected query results."""
 
 from cartwheel.operators import analytics_sql as A
+from cartwheel.operators import loading_sql as L
 from cartwheel.operators import orders_sql as O
 from cartwheel.operators import products_sql as P
 
@@ -28,4 +29,20 @@ EXPECTED_SQL: dict[str, str] = {
     "payment_anomalies": O.PAYMENT_ANOMALIES_SQL,
     "sequential_order_ids": O.SEQUENTIAL_ORDER_IDS_SQL,
     "email_case_collisions": O.EMAIL_CASE_COLLISIONS_SQL,
+    "typed_users": L.TYPED_USERS_SQL,
+    "typed_products": L.TYPED_PRODUCTS_SQL,
+    "typed_orders": L.TYPED_ORDERS_SQL,
+    "typed_order_items": L.TYPED_ORDER_ITEMS_SQL,
+    "typed_payments": L.TYPED_PAYMENTS_SQL,
+    "check_not_null": L.CHECK_NOT_NULL_SQL,
+    "check_cast": L.CHECK_CAST_SQL,
+    "check_primary_key": L.CHECK_PRIMARY_KEY_SQL,
+    "check_unique": L.CHECK_UNIQUE_SQL,
+    "check_domain": L.CHECK_DOMAIN_SQL,
+    "check_foreign_keys": L.CHECK_FOREIGN_KEYS_SQL,
+    "load_dataset": L.LOAD_DATASET_SQL,
+    "table_row_counts": L.TABLE_ROW_COUNTS_SQL,
+    "dedupe_exact_rows": L.DEDUPE_EXACT_ROWS_SQL,
+    "csv_round_trip": L.CSV_ROUND_TRIP_SQL,
+    "cascade_delete": L.CASCADE_DELETE_SQL,
 }

@@ -44,3 +44,43 @@ def read_tables(spark: SparkSession, root: str, names: tuple[str, ...] = ALL_TAB
 def data_columns(df: DataFrame) -> list[str]:
     """The table's own columns, without helper columns such as ``_pos``."""
     return [c for c in df.columns if not c.startswith("_")]
+
+
+class MissingColumnError(ValueError):
+    """A required column is absent from a table and has no default."""
+
+
+class MissingTableError(FileNotFoundError):
+    """One of the tables a load needs is absent."""
+
+
+def bind_columns(df: DataFrame, table: str) -> DataFrame:
+    """Select a table's declared columns by name, ignoring extra ones.
+
+    A declared column with a default (``discount_amount``) is filled with it
+    when absent; any other absent column fails and names the column.
+    """
+    from cartwheel.schema import SPECS
+
+    spec = SPECS[table]
+    present = set(df.columns)
+    cols = []
+    for c in spec.columns:
+        if c in present:
+            cols.append(F.col(c))
+        elif c in spec.defaults:
+            cols.append(F.lit(spec.defaults[c]).alias(c))
+        else:
+            raise MissingColumnError(f"table {table} has no column {c}")
+    if POS in present:
+        cols.append(F.col(POS))
+    return df.select(*cols)
+
+
+def require_tables(spark: SparkSession, root: str, names) -> None:
+    """Fail before any work if one of the tables is absent."""
+    from cartwheel.session import exists
+
+    absent = [n for n in names if not exists(spark, table_path(root, n))]
+    if absent:
+        raise MissingTableError(f"missing tables under {root}: {', '.join(absent)}")
