@@ -4,6 +4,7 @@ from cartwheel.operators import analytics_sql as A
 from cartwheel.operators import loading_sql as L
 from cartwheel.operators import orders_sql as O
 from cartwheel.operators import products_sql as P
+from cartwheel.operators import report_sql as R
 
 EXPECTED_SQL: dict[str, str] = {
     "customer_activity": A.CUSTOMER_ACTIVITY_SQL,
@@ -45,4 +46,5 @@ EXPECTED_SQL: dict[str, str] = {
     "dedupe_exact_rows": L.DEDUPE_EXACT_ROWS_SQL,
     "csv_round_trip": L.CSV_ROUND_TRIP_SQL,
     "cascade_delete": L.CASCADE_DELETE_SQL,
+    "quality_report": R.QUALITY_REPORT_SQL,
 }

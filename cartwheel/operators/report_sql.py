@@ -1,0 +1,26 @@
+"""DuckDB statement of the expected quality report rows, composed from the
+statements of its sections."""
+
+from cartwheel.operators.analytics_sql import COHORT_INSIGHTS_SQL, HIGH_VALUE_CUSTOMERS_SQL
+from cartwheel.operators.loading_sql import TABLE_ROW_COUNTS_SQL
+from cartwheel.operators.orders_sql import PAYMENT_ANOMALIES_SQL, VALIDATION_SUMMARY_SQL
+from cartwheel.operators.products_sql import TOP_PRODUCTS_SQL
+
+QUALITY_REPORT_SQL = f"""
+SELECT 'table_row_counts' AS section,
+       CAST(list_position(['users','products','customer_orders','order_items','payments','upload_files'], table_name) AS INTEGER) AS position,
+       table_name AS entry_key, CAST(row_count AS DOUBLE) AS figure, CAST(NULL AS VARCHAR) AS status
+FROM ({TABLE_ROW_COUNTS_SQL})
+UNION ALL
+SELECT 'validations', CASE WHEN "check" = 'orders_without_items' THEN 1 ELSE 2 END, "check", CAST(details AS DOUBLE), status
+FROM ({VALIDATION_SUMMARY_SQL})
+UNION ALL
+SELECT 'top_products', rank, product_id, revenue, NULL FROM ({TOP_PRODUCTS_SQL})
+UNION ALL
+SELECT 'high_value_customers', rank, user_id, revenue, NULL FROM ({HIGH_VALUE_CUSTOMERS_SQL})
+UNION ALL
+SELECT 'anomalies', rank, payment_id, CAST(amount AS DOUBLE), NULL FROM ({PAYMENT_ANOMALIES_SQL})
+UNION ALL
+SELECT 'cohort_insights', CAST(row_number() OVER (ORDER BY cohort_month NULLS FIRST) AS INTEGER), cohort_month, cohort_revenue, NULL
+FROM ({COHORT_INSIGHTS_SQL})
+"""

@@ -137,3 +137,53 @@ def sequential_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def email_case_collisions(spark: SparkSession, root: str) -> DataFrame:
     return O.email_case_collisions(Shop(spark, root).users)
+
+
+# Quality report ---------------------------------------------------------
+
+REPORT_TABLES = ("users", "products", "customer_orders", "order_items", "payments", "upload_files")
+
+
+def _report_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six small report sections, each computed once."""
+    from cartwheel.operators.profile import table_row_counts
+
+    s = Shop(spark, root)
+    raw = {t: s.raw(t) for t in REPORT_TABLES}
+    sections = {
+        "counts": table_row_counts(raw, REPORT_TABLES),
+        "validations": O.validation_summary(O.orders_without_items(s.orders, s.items), O.payment_mismatches(s.orders, s.payments)),
+        "top_products": PR.top_products(s.items, s.products),
+        "customers": A.high_value_customers(s.users, s.orders),
+        "anomalies": O.payment_anomalies(s.orders, s.payments),
+        "cohorts": A.cohort_insights(s.users, s.orders),
+    }
+    return {k: v.checkpoint(eager=True) for k, v in sections.items()}
+
+
+def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Report rows (section, position, entry_key, figure, status); also
+    writes the report as one JSON document and as Markdown lines."""
+    from cartwheel.operators import report as RP
+
+    out_dir = out_dir or new_output_dir(spark, "quality_report")
+    sec = _report_sections(spark, root)
+    args = (sec["counts"], sec["validations"], sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"], REPORT_TABLES)
+    rows = RP.report_rows(*args).checkpoint(eager=True)
+    RP.report_document(*args).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
+    lines = RP.markdown_lines(rows, sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"])
+    lines.orderBy("position").select("line").coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.md")
+    return rows
+
+
+def report_document(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The report as one JSON document (one row, column ``document``)."""
+    from cartwheel.operators import report as RP
+
+    out_dir = out_dir or new_output_dir(spark, "report_document")
+    sec = _report_sections(spark, root)
+    doc = RP.report_document(
+        sec["counts"], sec["validations"], sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"], REPORT_TABLES
+    ).checkpoint(eager=True)
+    doc.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
+    return doc
