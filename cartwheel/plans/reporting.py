@@ -187,3 +187,24 @@ def report_document(spark: SparkSession, root: str, out_dir: str | None = None)
     ).checkpoint(eager=True)
     doc.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
     return doc
+
+
+# Approximate figures ----------------------------------------------------
+
+
+def approx_buyers_by_month(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators.approx import approx_buyers_by_month as run
+
+    return run(Shop(spark, root).orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators.approx import approx_order_value_quantiles as run
+
+    return run(Shop(spark, root).orders)
+
+
+def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:
+    from cartwheel.operators.approx import approx_hot_products as run
+
+    return run(Shop(spark, root).items)
