@@ -5,6 +5,7 @@ from cartwheel.operators import loading_sql as L
 from cartwheel.operators import orders_sql as O
 from cartwheel.operators import products_sql as P
 from cartwheel.operators import report_sql as R
+from cartwheel.operators import streams_sql as S
 
 EXPECTED_SQL: dict[str, str] = {
     "customer_activity": A.CUSTOMER_ACTIVITY_SQL,
@@ -47,4 +48,6 @@ EXPECTED_SQL: dict[str, str] = {
     "csv_round_trip": L.CSV_ROUND_TRIP_SQL,
     "cascade_delete": L.CASCADE_DELETE_SQL,
     "quality_report": R.QUALITY_REPORT_SQL,
+    "stream_daily_payments": S.STREAM_DAILY_PAYMENTS_SQL,
+    "stream_order_months": S.STREAM_ORDER_MONTHS_SQL,
 }

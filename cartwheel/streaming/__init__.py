@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: running payment and order totals with
+replacement of earlier versions, and continuous ingestion of uploads."""
