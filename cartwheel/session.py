@@ -8,14 +8,17 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC dates, adaptive execution with skew
-# splitting, and a runtime (measured, not guessed) broadcast threshold.
+# Settings every job relies on: UTC dates and adaptive execution with skew
+# splitting. Broadcasts are decided only at run time from the measured size
+# of a finished shuffle stage (the adaptive threshold), never from
+# plan-time estimates, which at scale are guesses.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.parquet.filterPushdown": "true",
 }
 
