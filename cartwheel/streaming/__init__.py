@@ -1,2 +1,2 @@
-"""Structured Streaming jobs: running payment and order totals with
-replacement of earlier versions, and continuous ingestion of uploads."""
+"""Structured Streaming jobs: payment and order totals over the current
+version of each key, and continuous ingestion of uploaded files."""

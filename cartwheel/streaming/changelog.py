@@ -1,74 +1,84 @@
-"""Keyed "latest version wins" streams turned into additive change rows.
+"""Keyed "latest version wins" streams, kept in the JVM state store.
 
 Rows of one key may arrive many times: exact repeats, corrections, late
-versions. A stateful operator keeps the current version of each key and
-emits, for every key touched in a micro-batch, the retraction of the old
-version (negated figures) and the new version's figures. Summing the change
-rows per group therefore always gives the totals over current rows, and
-groups already written are updated simply by appending their change.
-
-The change rows go to a file sink, which commits each micro-batch exactly
-once through its checkpoint, so a restart resumes without double counting.
+versions. A streaming aggregation per key keeps, in Spark's state store,
+the version with the greatest stored position (``max_by``), and in update
+mode each micro-batch yields only the keys it touched, with their current
+version. Those versions are appended to a version log, one folder per batch
+id. Reading the log and keeping, per key, the version of the latest batch
+gives the current rows, from which the totals are grouped; a late or
+replacing row simply moves its key's contribution to another group.
+
+Each batch is written once: a replayed batch id whose folder is already
+committed is skipped, and an interrupted write leaves only an attempt folder
+without a success marker, which readers ignore. Nothing is deleted.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-
-def ship_by_value(module) -> None:
-    """Send a module's functions to Python workers by value, so executors
-    need not have this package installed."""
-    cloudpickle.register_pickle_by_value(module)
-
-
-def latest_version_changes(
-    stream: DataFrame,
-    key: str,
-    value_columns: list[str],
-    state_schema: str,
-    output_schema: str,
-    to_rows: Callable[[tuple, int], list[tuple]],
-) -> DataFrame:
-    """Change rows for each key touched in a micro-batch.
-
-    ``value_columns`` are the parsed figures kept as state (their types in
-    ``state_schema``); ``to_rows(values, sign)`` turns one version into
-    output rows, with ``sign`` -1 for a retraction and +1 for an insertion.
-    """
-    import sys
-
-    ship_by_value(sys.modules[__name__])
-    ship_by_value(sys.modules[to_rows.__module__])
-    out_columns = [f.split()[0] for f in output_schema.split(",")]
-
-    def step(key_values: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        latest = None
-        for pdf in batches:
-            if len(pdf):
-                last = pdf.sort_values(["_file", "_row"]).iloc[-1]
-                cand = (last["_file"], int(last["_row"]))
-                if latest is None or cand > latest[0]:
-                    latest = (cand, tuple(None if pd.isna(last[c]) else last[c] for c in value_columns))
-        if latest is None:
-            return
-        new_values = latest[1]
-        rows: list[tuple] = []
-        if state.exists:
-            old_values = tuple(state.get)
-            if old_values == new_values:
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cartwheel.session import exists, list_dirs
+
+SUCCESS = "_SUCCESS"
+
+
+def latest_versions(stream: DataFrame, key: str, values: list[Column]) -> DataFrame:
+    """Per key, the version stored last so far (streaming aggregation)."""
+    position = F.struct(F.col("_file"), F.col("_row"))
+    return stream.groupBy(key).agg(F.max_by(F.struct(*values), position).alias("v"))
+
+
+def _batch_dir(home: str, batch_id: int) -> str:
+    return f"{home}/versions/batch={batch_id:012d}"
+
+
+def write_versions(spark: SparkSession, home: str):
+    """``foreachBatch`` function appending one batch of changed keys."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder = _batch_dir(home, batch_id)
+        for attempt in list_dirs(spark, folder):
+            if exists(spark, f"{folder}/{attempt}/{SUCCESS}"):
                 return
-            rows += to_rows(old_values, -1)
-        rows += to_rows(new_values, 1)
-        state.update(new_values)
-        if rows:
-            yield pd.DataFrame(rows, columns=out_columns)
-
-    return stream.select(key, "_file", "_row", *value_columns).groupBy(key).applyInPandasWithState(
-        step, output_schema, state_schema, "append", GroupStateTimeout.NoTimeout
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+            f"{folder}/attempt={uuid.uuid4().hex}"
+        )
+
+    return write
+
+
+def committed_paths(spark: SparkSession, home: str) -> list[str]:
+    """One committed attempt folder per batch."""
+    paths = []
+    base = f"{home}/versions"
+    for batch in list_dirs(spark, base):
+        done = [a for a in list_dirs(spark, f"{base}/{batch}") if exists(spark, f"{base}/{batch}/{a}/{SUCCESS}")]
+        if done:
+            paths.append(f"{base}/{batch}/{done[0]}")
+    return paths
+
+
+def current_versions(spark: SparkSession, home: str, key: str, schema: str) -> DataFrame:
+    """Per key, the version from the latest committed batch."""
+    paths = committed_paths(spark, home)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    log = spark.read.parquet(*paths)
+    w = Window.partitionBy(key).orderBy(F.col("batch_id").desc())
+    return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(key, "v.*")
+
+
+def run_stream(stream: DataFrame, spark: SparkSession, home: str) -> None:
+    """Drain the input that has arrived and stop; progress is checkpointed."""
+    query = (
+        stream.writeStream.outputMode("update")
+        .option("checkpointLocation", f"{home}/checkpoint")
+        .foreachBatch(write_versions(spark, home))
+        .trigger(availableNow=True)
+        .start()
     )
+    query.awaitTermination()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cartwheel.functions import parse as P
 from cartwheel.session import shared_dir
 from cartwheel.sources import uploads as U
-from cartwheel.streaming.changelog import latest_version_changes
+from cartwheel.streaming.changelog import current_versions, latest_versions, run_stream
 from cartwheel.streaming.sources import table_stream
 
 
@@ -35,49 +35,39 @@ def _run_to_files(stream: DataFrame, home: str, partition_by: str | None = None)
     query.awaitTermination()
 
 
-def _cents(money_col):
-    return (money_col * 100).cast("bigint")
-
-
 # Daily payments ---------------------------------------------------------
 
+PAYMENT_VERSION = "payment_id string, payment_date date, ok boolean, amount decimal(18,2)"
 
-def _payment_rows(values: tuple, sign: int) -> list[tuple]:
-    day, ok, cents = values
-    if day is None:
-        return []
-    return [(day, sign, sign if ok else 0, sign * (cents or 0) if ok else 0)]
 
-
-def daily_payment_changes(payments: DataFrame) -> DataFrame:
-    parsed = payments.select(
-        "payment_id",
-        "_file",
-        "_row",
-        P.date("payment_date").alias("payment_date"),
-        (F.col("status") == "succeeded").alias("ok"),
-        _cents(P.money("amount")).alias("cents"),
-    ).withColumn("ok", F.coalesce("ok", F.lit(False)))
-    return latest_version_changes(
-        parsed,
+def payment_versions(payments: DataFrame) -> DataFrame:
+    """Streaming: the current version of every payment touched so far."""
+    return latest_versions(
+        payments,
         "payment_id",
-        ["payment_date", "ok", "cents"],
-        "payment_date date, ok boolean, cents bigint",
-        "payment_date date, attempts bigint, succeeded bigint, collected_cents bigint",
-        _payment_rows,
+        [
+            P.date("payment_date").alias("payment_date"),
+            F.coalesce(F.col("status") == "succeeded", F.lit(False)).alias("ok"),
+            P.money("amount").alias("amount"),
+        ],
     )
 
 
-def daily_payments_from_changes(changes: DataFrame) -> DataFrame:
+def daily_payments(current: DataFrame) -> DataFrame:
+    """Daily attempts, successes and collected amount over current versions."""
     return (
-        changes.groupBy("payment_date")
-        .agg(F.sum("attempts").alias("attempts"), F.sum("succeeded").alias("succeeded"), F.sum("collected_cents").alias("c"))
-        .filter(F.col("attempts") > 0)
+        current.filter(F.col("payment_date").isNotNull())
+        .groupBy("payment_date")
+        .agg(
+            F.count(F.lit(1)).alias("attempts"),
+            F.count(F.when(F.col("ok"), 1)).alias("succeeded"),
+            F.sum(F.when(F.col("ok"), F.col("amount"))).alias("collected"),
+        )
         .select(
             "payment_date",
             F.col("attempts").cast("bigint"),
             F.col("succeeded").cast("bigint"),
-            (F.col("c").cast("decimal(38,0)") / 100).cast(P.MONEY).alias("collected"),
+            F.coalesce(F.col("collected"), F.lit(0)).cast(P.MONEY).alias("collected"),
         )
     )
 
@@ -87,47 +77,34 @@ def stream_daily_payments(spark: SparkSession, root: str, home: str | None = Non
     from the payments stream; a later version of a payment replaces the
     earlier one, and late rows are never dropped."""
     home = home or stream_home(spark, "daily_payments", root)
-    _run_to_files(daily_payment_changes(table_stream(spark, root, "payments")), home)
-    return daily_payments_from_changes(spark.read.parquet(f"{home}/output"))
+    run_stream(payment_versions(table_stream(spark, root, "payments")), spark, home)
+    return daily_payments(current_versions(spark, home, "payment_id", PAYMENT_VERSION))
 
 
 # Orders per month -------------------------------------------------------
 
-
-def _order_rows(values: tuple, sign: int) -> list[tuple]:
-    month, cents = values
-    if month is None:
-        return []
-    return [(month, sign, sign * (cents or 0))]
+ORDER_VERSION = "order_id string, order_month string, total decimal(18,2)"
 
 
-def order_month_changes(orders: DataFrame) -> DataFrame:
-    parsed = orders.select(
-        "order_id",
-        "_file",
-        "_row",
-        P.month(P.date("order_date")).alias("order_month"),
-        _cents(P.money("total_amount")).alias("cents"),
-    )
-    return latest_version_changes(
-        parsed,
+def order_versions(orders: DataFrame) -> DataFrame:
+    """Streaming: the current version of every order touched so far."""
+    return latest_versions(
+        orders,
         "order_id",
-        ["order_month", "cents"],
-        "order_month string, cents bigint",
-        "order_month string, orders bigint, revenue_cents bigint",
-        _order_rows,
+        [P.month(P.date("order_date")).alias("order_month"), P.money("total_amount").alias("total")],
     )
 
 
-def order_months_from_changes(changes: DataFrame) -> DataFrame:
+def order_months(current: DataFrame) -> DataFrame:
+    """Orders and revenue per order month over current versions."""
     return (
-        changes.groupBy("order_month")
-        .agg(F.sum("orders").alias("orders"), F.sum("revenue_cents").alias("c"))
-        .filter(F.col("orders") > 0)
+        current.filter(F.col("order_month").isNotNull())
+        .groupBy("order_month")
+        .agg(F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"))
         .select(
             "order_month",
             F.col("orders").cast("bigint"),
-            (F.col("c").cast("decimal(38,0)") / 100).cast(P.MONEY).alias("revenue"),
+            F.coalesce(F.col("revenue"), F.lit(0)).cast(P.MONEY).alias("revenue"),
         )
     )
 
@@ -136,8 +113,8 @@ def stream_order_months(spark: SparkSession, root: str, home: str | None = None)
     """Orders and order revenue per order month, maintained from the orders
     stream with replacement of earlier versions of an order."""
     home = home or stream_home(spark, "order_months", root)
-    _run_to_files(order_month_changes(table_stream(spark, root, "customer_orders")), home)
-    return order_months_from_changes(spark.read.parquet(f"{home}/output"))
+    run_stream(order_versions(table_stream(spark, root, "customer_orders")), spark, home)
+    return order_months(current_versions(spark, home, "order_id", ORDER_VERSION))
 
 
 # Upload ingestion -------------------------------------------------------
