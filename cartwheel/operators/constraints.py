@@ -115,15 +115,40 @@ def check_foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     return foreign_keys(raw)
 
 
+def row_violations(raw: DataFrame, table: str) -> DataFrame:
+    """not_null, cast and domain violations of one table in a single pass:
+    every failing (rule, column, value) of a row is collected into one array
+    and exploded."""
+    spec = SPECS[table]
+    checks = [
+        F.when(P.is_missing(c), F.struct(F.lit("not_null").alias("r"), F.lit(c).alias("c"), F.lit(None).cast("string").alias("v")))
+        for c in spec.columns
+    ]
+    kinds = [(c, "money") for c in spec.money] + [(c, "integer") for c in spec.integer] + [(c, "date") for c in spec.date]
+    checks += [
+        F.when(P.unparseable(k, c), F.struct(F.lit("cast").alias("r"), F.lit(c).alias("c"), F.col(c).alias("v"))) for c, k in kinds
+    ]
+    checks += [
+        F.when(
+            P.is_present(c) & ~F.col(c).isin(*BOOLEAN_DOMAIN),
+            F.struct(F.lit("domain").alias("r"), F.lit(c).alias("c"), F.col(c).alias("v")),
+        )
+        for c in spec.boolean
+    ]
+    exploded = raw.select(F.col(spec.key).alias("_k"), F.explode(F.array_compact(F.array(*checks))).alias("_x"))
+    return exploded.select(
+        F.lit(table).alias("table_name"),
+        F.col("_x.r").alias("rule"),
+        F.col("_x.c").alias("column_name"),
+        F.col("_k").cast("string").alias("row_key"),
+        F.col("_x.v").alias("value"),
+    )
+
+
 def all_violations(raw: dict[str, DataFrame]) -> DataFrame:
-    """Every declared constraint over the five raw tables."""
+    """Every declared constraint over the five raw tables, one row per
+    distinct violation. Row-level rules take one pass per table."""
     return union_all(
-        [
-            check_not_null(raw),
-            check_cast(raw),
-            check_primary_key(raw),
-            check_unique(raw),
-            check_domain(raw),
-            check_foreign_keys(raw),
-        ]
-    ).select(*VIOLATION_COLUMNS)
+        [row_violations(raw[t.name], t.name) for t in SHOP_TABLES]
+        + [check_primary_key(raw), check_unique(raw), check_foreign_keys(raw)]
+    ).select(*VIOLATION_COLUMNS).distinct()

@@ -139,7 +139,7 @@ def load_dataset(
     load was published). A failed load leaves earlier loads readable."""
     target = target or f"{shared_dir(spark)}/cartwheel-loads/checked-{_root_id(root)}"
     bound = _bound(spark, root)
-    violations = C.all_violations(bound).distinct().checkpoint(eager=True)
+    violations = C.all_violations(bound).checkpoint(eager=True)
     if violations.isEmpty():
         manifest = manifest_row(bound, run_label, producer)
         load_id = manifest.first()["source_sha1"]
@@ -253,13 +253,21 @@ def cascade_delete(spark: SparkSession, root: str, out_dir: str | None = None) -
     reduced = cascade_delete_tables(shop)
     for name, df in reduced.items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
-    frames = []
-    for name in SHOP_NAMES:
-        before = shop.current(name).agg(F.count(F.lit(1)).alias("b"))
-        after = spark.read.parquet(f"{out_dir}/{name}.parquet").agg(F.count(F.lit(1)).alias("a"))
-        b, a = before.first()["b"], after.first()["a"]
-        frames.append((name, b - a, a))
-    return spark.createDataFrame(frames, "table_name string, removed bigint, remaining bigint")
+    counts = [
+        shop.current(name)
+        .agg(F.count(F.lit(1)).alias("before"))
+        .select(F.lit(name).alias("table_name"), "before")
+        .join(
+            spark.read.parquet(f"{out_dir}/{name}.parquet").agg(F.count(F.lit(1)).alias("remaining")).select(
+                F.lit(name).alias("table_name"), "remaining"
+            ),
+            "table_name",
+        )
+        for name in SHOP_NAMES
+    ]
+    return reduce(DataFrame.unionByName, counts).select(
+        "table_name", (F.col("before") - F.col("remaining")).alias("removed"), "remaining"
+    )
 
 
 # Exports ----------------------------------------------------------------

@@ -144,19 +144,37 @@ def email_case_collisions(spark: SparkSession, root: str) -> DataFrame:
 REPORT_TABLES = ("users", "products", "customer_orders", "order_items", "payments", "upload_files")
 
 
+REPORT_INPUTS = {
+    "users": ("user_id", "first_name", "last_name", "segment", "signup_date"),
+    "products": ("product_id", "name"),
+    "customer_orders": ("order_id", "user_id", "order_date", "status", "total_amount"),
+    "order_items": ("order_id", "product_id", "quantity", "line_total"),
+    "payments": ("payment_id", "order_id", "status", "amount"),
+}
+
+
 def _report_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six small report sections, each computed once."""
+    """The six small report sections, each computed once.
+
+    The current rows the sections share (orders feed four of them) are
+    deduplicated once, projected to the columns the report reads, and
+    checkpointed with their key partitioning, instead of being shuffled again
+    for every section."""
     from cartwheel.operators.profile import table_row_counts
 
     s = Shop(spark, root)
+    cur = {n: s.current(n).select(*cols).checkpoint(eager=True) for n, cols in REPORT_INPUTS.items()}
+    users, products, orders, items, payments = (
+        cur["users"], cur["products"], cur["customer_orders"], cur["order_items"], cur["payments"]
+    )
     raw = {t: s.raw(t) for t in REPORT_TABLES}
     sections = {
         "counts": table_row_counts(raw, REPORT_TABLES),
-        "validations": O.validation_summary(O.orders_without_items(s.orders, s.items), O.payment_mismatches(s.orders, s.payments)),
-        "top_products": PR.top_products(s.items, s.products),
-        "customers": A.high_value_customers(s.users, s.orders),
-        "anomalies": O.payment_anomalies(s.orders, s.payments),
-        "cohorts": A.cohort_insights(s.users, s.orders),
+        "validations": O.validation_summary(O.orders_without_items(orders, items), O.payment_mismatches(orders, payments)),
+        "top_products": PR.top_products(items, products),
+        "customers": A.high_value_customers(users, orders),
+        "anomalies": O.payment_anomalies(orders, payments),
+        "cohorts": A.cohort_insights(users, orders),
     }
     return {k: v.checkpoint(eager=True) for k, v in sections.items()}
 
