@@ -43,12 +43,14 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is
-    made and registered as the checkpoint folder.
+    Only a local-mode session without either gets a fresh folder of its own;
+    a cluster session must name a folder every executor can reach.
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="cartwheel-")
         sc.setCheckpointDir(path)
         path = sc.getCheckpointDir() or path

@@ -1,5 +1,5 @@
 """A plain character-by-character CSV reader, used as the brute-force
-reference for the upload parsing jobs."""
+check for the upload parsing jobs."""
 
 
 def parse_body(body: str) -> list[list[str]]:

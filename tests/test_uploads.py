@@ -9,7 +9,7 @@ from cartwheel.plans import uploads
 from cartwheel.schema import SHOP_TABLES, SPECS
 from cartwheel.sources import uploads as U
 from tests.conftest import data_dir
-from tests.reference_csv import parse_body, scan
+from tests.plain_csv import parse_body, scan
 
 
 def _files(spark, root):
@@ -17,7 +17,7 @@ def _files(spark, root):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_csv_scan_matches_reference(spark, scale):
+def test_csv_scan_matches_plain_reader(spark, scale):
     root = data_dir(scale)
     got = sorted(tuple(r) for r in uploads.csv_scan(spark, root).collect())
     want = sorted(scan(_files(spark, root)))
