@@ -1,9 +1,11 @@
 """The data quality report: six sections as rows, as one JSON document and
 as Markdown lines.
 
-Every section is a small result (counts, two checks, three top-k lists and
-the cohort table). They are combined with unions and one global aggregate;
-no section is joined to another.
+All six sections are computed in one plan: a union of small results (table
+counts, the two checks, three top-k lists and the cohort table) in which
+each entry also carries its JSON record and its Markdown line. That small
+result is the only thing materialised; the report rows, the document and
+the Markdown are projections of it. No section is joined to another.
 """
 
 from __future__ import annotations
@@ -15,24 +17,41 @@ from pyspark.sql import functions as F
 
 SECTIONS = ("table_row_counts", "validations", "top_products", "high_value_customers", "anomalies", "cohort_insights")
 REPORT_COLUMNS = ("section", "position", "entry_key", "figure", "status")
+CHECK_ORDER = ("orders_without_items", "payment_mismatches")
+TITLES = {
+    "table_row_counts": "## Table row counts",
+    "validations": "## Integrity checks",
+    "top_products": "## Top products by revenue",
+    "high_value_customers": "## High-value customers",
+    "anomalies": "## Payment anomalies",
+    "cohort_insights": "## Cohort insights",
+}
+NO_ANOMALIES = "- No payment anomalies found."
 
 
-def _rows(df: DataFrame, section: str, position: Column, key: str, figure: str, status: Column | None = None) -> DataFrame:
+def _money_text(c: str) -> Column:
+    return F.format_string("%.2f", F.col(c).cast("double"))
+
+
+def _entries(
+    df: DataFrame, section: str, position: Column, key: str, figure: str, record: Column, line: Column, status: Column | None = None
+) -> DataFrame:
     return df.select(
         F.lit(section).alias("section"),
         position.cast("int").alias("position"),
         F.col(key).cast("string").alias("entry_key"),
         F.col(figure).cast("double").alias("figure"),
         (status if status is not None else F.lit(None)).cast("string").alias("status"),
+        record.alias("record"),
+        line.alias("line"),
     )
 
 
-def with_position(df: DataFrame, order: list[Column]) -> DataFrame:
-    """1-based positions over a small, already aggregated result."""
-    return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+def _json(*cols: str) -> Column:
+    return F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
 
 
-def report_rows(
+def report_entries(
     counts: DataFrame,
     validations: DataFrame,
     top_products: DataFrame,
@@ -41,132 +60,92 @@ def report_rows(
     cohorts: DataFrame,
     table_order: tuple[str, ...],
 ) -> DataFrame:
-    """(section, position, entry_key, figure, status) for all six sections."""
+    """One row per report entry: the report columns plus its JSON record and
+    Markdown line."""
     table_pos = F.array_position(F.array(*[F.lit(t) for t in table_order]), F.col("table_name"))
-    check_pos = F.array_position(F.array(F.lit("orders_without_items"), F.lit("payment_mismatches")), F.col("check"))
+    check_pos = F.array_position(F.array(*[F.lit(c) for c in CHECK_ORDER]), F.col("check"))
+    month_pos = F.row_number().over(Window.orderBy(F.col("cohort_month").asc_nulls_first()))  # over the month rows only
     parts = [
-        _rows(counts, "table_row_counts", table_pos, "table_name", "row_count"),
-        _rows(validations, "validations", check_pos, "check", "details", F.col("status")),
-        _rows(top_products, "top_products", F.col("rank"), "product_id", "revenue"),
-        _rows(customers, "high_value_customers", F.col("rank"), "user_id", "revenue"),
-        _rows(anomalies, "anomalies", F.col("rank"), "payment_id", "amount"),
-        _rows(
-            with_position(cohorts, [F.col("cohort_month").asc_nulls_first()]),
-            "cohort_insights",
-            F.col("position"),
-            "cohort_month",
-            "cohort_revenue",
+        _entries(
+            counts, "table_row_counts", table_pos, "table_name", "row_count",
+            F.concat(F.to_json(F.array("table_name")).substr(F.lit(2), F.length(F.to_json(F.array("table_name"))) - 2), F.lit(":"), F.col("row_count").cast("string")),
+            F.format_string("- %s: %d rows", "table_name", "row_count"),
+        ),
+        _entries(
+            validations, "validations", check_pos, "check", "details",
+            _json("check", "status", "details"),
+            F.format_string("- %s: %s (%d)", "check", "status", "details"),
+            F.col("status"),
+        ),
+        _entries(
+            top_products, "top_products", F.col("rank"), "product_id", "revenue",
+            _json("rank", "product_id", "name", "revenue"),
+            F.format_string("- %s %s: $%s", "product_id", "name", _money_text("revenue")),
+        ),
+        _entries(
+            customers, "high_value_customers", F.col("rank"), "user_id", "revenue",
+            _json("rank", "user_id", "customer_name", "segment", "revenue"),
+            F.format_string("- %s %s (%s): $%s", "user_id", "customer_name", "segment", _money_text("revenue")),
+        ),
+        _entries(
+            anomalies, "anomalies", F.col("rank"), "payment_id", "amount",
+            _json("rank", "payment_id", "order_id", "user_id", "order_status", "payment_status", "amount"),
+            F.format_string(
+                "- payment %s of order %s (%s): %s, $%s", "payment_id", "order_id", "order_status", "payment_status", _money_text("amount")
+            ),
+        ),
+        _entries(
+            cohorts.withColumn("_p", month_pos), "cohort_insights", F.col("_p"), "cohort_month", "cohort_revenue",
+            _json("cohort_month", "customers", "cohort_revenue"),
+            F.format_string(
+                "- %s: %d customers, $%s revenue", F.coalesce("cohort_month", F.lit("unknown month")), "customers", _money_text("cohort_revenue")
+            ),
         ),
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
-def _section_json(df: DataFrame, section: str, fields: list[str], order: Column) -> DataFrame:
-    """One row: the section's name and its records as a JSON array, in order."""
-    entries = F.array_sort(F.collect_list(F.struct(order.alias("_o"), F.struct(*fields).alias("_r"))))
-    return df.agg(F.to_json(F.transform(entries, lambda x: x["_r"]), {"ignoreNullFields": "false"}).alias("json")).select(
-        F.lit(section).alias("section"), "json"
-    )
+def report_rows(entries: DataFrame) -> DataFrame:
+    """(section, position, entry_key, figure, status)."""
+    return entries.select(*REPORT_COLUMNS)
 
 
-def report_document(
-    counts: DataFrame,
-    validations: DataFrame,
-    top_products: DataFrame,
-    customers: DataFrame,
-    anomalies: DataFrame,
-    cohorts: DataFrame,
-    table_order: tuple[str, ...],
-) -> DataFrame:
-    """One row with ``document``: a JSON object with the six sections."""
-    table_pos = F.array_position(F.array(*[F.lit(t) for t in table_order]), F.col("table_name"))
-    counts_entries = F.array_sort(F.collect_list(F.struct(table_pos.alias("_o"), "table_name", "row_count")))
-    counts_json = counts.agg(
-        F.to_json(F.map_from_entries(F.transform(counts_entries, lambda x: F.struct(x["table_name"], x["row_count"])))).alias("json")
-    ).select(F.lit("table_row_counts").alias("section"), "json")
-    check_pos = F.array_position(F.array(F.lit("orders_without_items"), F.lit("payment_mismatches")), F.col("check"))
-    parts = [
-        counts_json,
-        _section_json(validations, "validations", ["check", "status", "details"], check_pos),
-        _section_json(top_products, "top_products", ["rank", "product_id", "name", "revenue"], F.col("rank")),
-        _section_json(customers, "high_value_customers", ["rank", "user_id", "customer_name", "segment", "revenue"], F.col("rank")),
-        _section_json(
-            anomalies, "anomalies", ["rank", "payment_id", "order_id", "user_id", "order_status", "payment_status", "amount"], F.col("rank")
-        ),
-        _section_json(
-            cohorts,
-            "cohort_insights",
-            ["cohort_month", "customers", "cohort_revenue"],
-            F.struct(F.col("cohort_month").isNotNull(), F.col("cohort_month")),
-        ),
-    ]
-    order = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
-    pieces = reduce(DataFrame.unionByName, parts).select(
-        order.alias("_o"), F.concat(F.lit('"'), F.col("section"), F.lit('":'), F.col("json")).alias("piece")
+def report_document(entries: DataFrame) -> DataFrame:
+    """One row with ``document``: a JSON object with the six sections, the
+    table counts as an object and the other sections as arrays in order."""
+    sec = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
+    ordered = F.array_sort(F.collect_list(F.struct("position", "record")))
+    records = F.array_join(F.transform(ordered, lambda x: x["record"]), ",")
+    per_section = entries.groupBy("section").agg(records.alias("body"))
+    skeleton = entries.sparkSession.createDataFrame([(s,) for s in SECTIONS], "section string")
+    pieces = skeleton.join(per_section, "section", "left").select(
+        sec.alias("_o"),
+        F.concat(
+            F.lit('"'), F.col("section"), F.lit('":'),
+            F.when(F.col("section") == "table_row_counts", F.concat(F.lit("{"), F.coalesce("body", F.lit("")), F.lit("}")))
+            .otherwise(F.concat(F.lit("["), F.coalesce("body", F.lit("")), F.lit("]"))),
+        ).alias("piece"),
     )
     body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("_o", "piece"))), lambda x: x["piece"]), ",")
     return pieces.agg(F.concat(F.lit("{"), body, F.lit("}")).alias("document"))
 
 
-def _money_text(c: str) -> Column:
-    return F.format_string("%.2f", F.col(c).cast("double"))
-
-
-def markdown_lines(
-    rows: DataFrame, top_products: DataFrame, customers: DataFrame, anomalies: DataFrame, cohorts: DataFrame
-) -> DataFrame:
-    """(position, line) of the Markdown report, with a placeholder line when
-    there are no anomalies. ``rows`` are the report rows."""
-    titles = {
-        "table_row_counts": "## Table row counts",
-        "validations": "## Integrity checks",
-        "top_products": "## Top products by revenue",
-        "high_value_customers": "## High-value customers",
-        "anomalies": "## Payment anomalies",
-        "cohort_insights": "## Cohort insights",
-    }
+def markdown_lines(entries: DataFrame) -> DataFrame:
+    """(position, line) of the Markdown report: a title, each section's
+    heading and lines, and a placeholder line when there are no anomalies."""
+    spark = entries.sparkSession
     sec = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
-    spark = rows.sparkSession
     headers = spark.createDataFrame(
-        [(0, 0, "# Data quality report")] + [(i + 1, 0, titles[s]) for i, s in enumerate(SECTIONS)],
-        "s int, p int, line string",
-    )
-    plain = rows.filter(F.col("section").isin("table_row_counts", "validations")).select(
-        sec.alias("s"),
-        F.col("position").alias("p"),
-        F.when(F.col("section") == "table_row_counts", F.format_string("- %s: %d rows", "entry_key", F.col("figure").cast("bigint")))
-        .otherwise(F.format_string("- %s: %s (%d)", "entry_key", "status", F.col("figure").cast("bigint")))
-        .alias("line"),
-    )
-    months = with_position(cohorts, [F.col("cohort_month").asc_nulls_first()]).select(
-        F.lit(6).alias("s"),
-        F.col("position").alias("p"),
-        F.format_string(
-            "- %s: %d customers, $%s revenue",
-            F.coalesce("cohort_month", F.lit("unknown month")),
-            "customers",
-            _money_text("cohort_revenue"),
-        ).alias("line"),
-    )
-    products = top_products.select(
-        F.lit(3).alias("s"), F.col("rank").alias("p"), F.format_string("- %s %s: $%s", "product_id", "name", _money_text("revenue")).alias("line")
-    )
-    people = customers.select(
-        F.lit(4).alias("s"),
-        F.col("rank").alias("p"),
-        F.format_string("- %s %s (%s): $%s", "user_id", "customer_name", "segment", _money_text("revenue")).alias("line"),
-    )
-    odd = anomalies.select(
-        F.lit(5).alias("s"),
-        F.col("rank").alias("p"),
-        F.format_string(
-            "- payment %s of order %s (%s): %s, $%s", "payment_id", "order_id", "order_status", "payment_status", _money_text("amount")
-        ).alias("line"),
-    )
-    none = anomalies.agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") == 0).select(
-        F.lit(5).alias("s"), F.lit(1).alias("p"), F.lit("- No payment anomalies found.").alias("line")
+        [(0, 0, "# Data quality report")] + [(i + 1, 0, TITLES[s]) for i, s in enumerate(SECTIONS)], "s int, p int, line string"
     )
-    lines = reduce(DataFrame.unionByName, [headers, plain, products, people, odd, none, months])
-    return lines.select(
-        F.row_number().over(Window.orderBy("s", "p")).cast("int").alias("position"), "line"
+    lines = entries.select(sec.alias("s"), F.col("position").alias("p"), "line")
+    anomalies = SECTIONS.index("anomalies") + 1
+    none = (
+        entries.filter(F.col("section") == "anomalies")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .filter(F.col("n") == 0)
+        .select(F.lit(anomalies).alias("s"), F.lit(1).alias("p"), F.lit(NO_ANOMALIES).alias("line"))
     )
+    everything = reduce(DataFrame.unionByName, [headers, lines, none])
+    # The window runs over the report's few dozen lines.
+    return everything.select(F.row_number().over(Window.orderBy("s", "p")).cast("int").alias("position"), "line")

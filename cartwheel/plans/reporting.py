@@ -144,39 +144,25 @@ def email_case_collisions(spark: SparkSession, root: str) -> DataFrame:
 REPORT_TABLES = ("users", "products", "customer_orders", "order_items", "payments", "upload_files")
 
 
-REPORT_INPUTS = {
-    "users": ("user_id", "first_name", "last_name", "segment", "signup_date"),
-    "products": ("product_id", "name"),
-    "customer_orders": ("order_id", "user_id", "order_date", "status", "total_amount"),
-    "order_items": ("order_id", "product_id", "quantity", "line_total"),
-    "payments": ("payment_id", "order_id", "status", "amount"),
-}
-
-
-def _report_sections(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The six small report sections, each computed once.
-
-    The current rows the sections share (orders feed four of them) are
-    deduplicated once, projected to the columns the report reads, and
-    checkpointed with their key partitioning, instead of being shuffled again
-    for every section."""
+def report_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every entry of the quality report, computed in one plan and frozen.
+
+    The six sections are one union; Spark runs their stages side by side and
+    only the small union is written to the checkpoint."""
+    from cartwheel.operators import report as RP
     from cartwheel.operators.profile import table_row_counts
 
     s = Shop(spark, root)
-    cur = {n: s.current(n).select(*cols).checkpoint(eager=True) for n, cols in REPORT_INPUTS.items()}
-    users, products, orders, items, payments = (
-        cur["users"], cur["products"], cur["customer_orders"], cur["order_items"], cur["payments"]
-    )
     raw = {t: s.raw(t) for t in REPORT_TABLES}
-    sections = {
-        "counts": table_row_counts(raw, REPORT_TABLES),
-        "validations": O.validation_summary(O.orders_without_items(orders, items), O.payment_mismatches(orders, payments)),
-        "top_products": PR.top_products(items, products),
-        "customers": A.high_value_customers(users, orders),
-        "anomalies": O.payment_anomalies(orders, payments),
-        "cohorts": A.cohort_insights(users, orders),
-    }
-    return {k: v.checkpoint(eager=True) for k, v in sections.items()}
+    return RP.report_entries(
+        table_row_counts(raw, REPORT_TABLES),
+        O.validation_summary(O.orders_without_items(s.orders, s.items), O.payment_mismatches(s.orders, s.payments)),
+        PR.top_products(s.items, s.products),
+        A.high_value_customers(s.users, s.orders),
+        O.payment_anomalies(s.orders, s.payments),
+        A.cohort_insights(s.users, s.orders),
+        REPORT_TABLES,
+    ).checkpoint(eager=True)
 
 
 def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -185,13 +171,12 @@ def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -
     from cartwheel.operators import report as RP
 
     out_dir = out_dir or new_output_dir(spark, "quality_report")
-    sec = _report_sections(spark, root)
-    args = (sec["counts"], sec["validations"], sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"], REPORT_TABLES)
-    rows = RP.report_rows(*args).checkpoint(eager=True)
-    RP.report_document(*args).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
-    lines = RP.markdown_lines(rows, sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"])
-    lines.orderBy("position").select("line").coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.md")
-    return rows
+    entries = report_entries(spark, root)
+    RP.report_document(entries).coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
+    RP.markdown_lines(entries).orderBy("position").select("line").coalesce(1).write.mode("errorifexists").text(
+        f"{out_dir}/report.md"
+    )
+    return RP.report_rows(entries)
 
 
 def report_document(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -199,10 +184,7 @@ def report_document(spark: SparkSession, root: str, out_dir: str | None = None)
     from cartwheel.operators import report as RP
 
     out_dir = out_dir or new_output_dir(spark, "report_document")
-    sec = _report_sections(spark, root)
-    doc = RP.report_document(
-        sec["counts"], sec["validations"], sec["top_products"], sec["customers"], sec["anomalies"], sec["cohorts"], REPORT_TABLES
-    ).checkpoint(eager=True)
+    doc = RP.report_document(report_entries(spark, root)).checkpoint(eager=True)
     doc.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
     return doc
 
