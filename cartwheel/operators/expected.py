@@ -47,6 +47,8 @@ EXPECTED_SQL: dict[str, str] = {
     "dedupe_exact_rows": L.DEDUPE_EXACT_ROWS_SQL,
     "csv_round_trip": L.CSV_ROUND_TRIP_SQL,
     "cascade_delete": L.CASCADE_DELETE_SQL,
+    "clean_rows": L.CLEAN_ROWS_SQL,
+    "atomic_refresh": L.ATOMIC_REFRESH_SQL,
     "quality_report": R.QUALITY_REPORT_SQL,
     "stream_daily_payments": S.STREAM_DAILY_PAYMENTS_SQL,
     "stream_order_months": S.STREAM_ORDER_MONTHS_SQL,
