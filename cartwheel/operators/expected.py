@@ -50,6 +50,7 @@ EXPECTED_SQL: dict[str, str] = {
     "clean_rows": L.CLEAN_ROWS_SQL,
     "atomic_refresh": L.ATOMIC_REFRESH_SQL,
     "quality_report": R.QUALITY_REPORT_SQL,
+    "sql_query": A.COHORT_CLV_SQL,
     "stream_daily_payments": S.STREAM_DAILY_PAYMENTS_SQL,
     "stream_order_months": S.STREAM_ORDER_MONTHS_SQL,
 }

@@ -17,14 +17,40 @@ from cartwheel.schema import ALL_TABLES
 POS = "_pos"
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, ext: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{ext}"
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One raw table with its stored position in ``_pos``."""
-    df = spark.read.parquet(table_path(root, name))
-    return with_position(df)
+    """One raw table with its stored position in ``_pos``.
+
+    Reads ``<root>/<name>.parquet`` or, when there is none, the CSV export
+    ``<root>/<name>.csv`` (a file or a folder of part files)."""
+    from cartwheel.session import exists
+
+    parquet = table_path(root, name)
+    if exists(spark, parquet) or not exists(spark, table_path(root, name, "csv")):
+        return with_position(spark.read.parquet(parquet))
+    return read_raw_csv(spark, table_path(root, name, "csv"))
+
+
+def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """A CSV export as text columns named by its header, with ``_pos``.
+
+    No type inference: every field stays text, bound by header name, and an
+    empty field is null. Quoted fields may hold commas, doubled quotes and
+    (with ``multi_line``) line breaks. The stored position is (file, start
+    of the file split, place inside the split), which follows the file's
+    own order whatever the partitioning."""
+    from cartwheel.sources.files import CSV_OPTIONS
+
+    df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    pos = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    return df.select(*df.columns, pos.alias(POS))
 
 
 def with_position(df: DataFrame) -> DataFrame:
