@@ -217,3 +217,50 @@ def high_value_customers(users: DataFrame, orders: DataFrame, k: int = 5) -> Dat
         "segment",
         F.col("revenue").cast("double").alias("revenue"),
     )
+
+
+def payment_method_health(payments: DataFrame) -> DataFrame:
+    """Per payment method (as stored) and month of a parseable payment date:
+    attempts, successes (status exactly 'succeeded'), success rate and the
+    collected amount of successful payments."""
+    rows = payments.select(
+        "payment_method",
+        P.month(P.date("payment_date")).alias("payment_month"),
+        (F.col("status") == SUCCEEDED).alias("ok"),
+        P.money("amount").alias("amount"),
+    ).filter(F.col("payment_month").isNotNull())
+    agg = rows.groupBy("payment_method", "payment_month").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count(F.when(F.col("ok"), 1)).alias("succeeded"),
+        F.sum(F.when(F.col("ok"), F.col("amount"))).alias("collected"),
+    )
+    return agg.select(
+        "payment_method",
+        "payment_month",
+        F.col("attempts").cast("bigint"),
+        F.col("succeeded").cast("bigint"),
+        (F.col("succeeded").cast("double") / F.col("attempts")).alias("success_rate"),
+        F.coalesce(F.col("collected"), F.lit(0)).cast(P.MONEY).alias("collected"),
+    )
+
+
+def segment_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per customer segment (as stored) and month of a parseable order date:
+    distinct buyers, orders and order revenue. Orders of unknown users are
+    left out. Orders are first reduced to (user, month) so a reseller with
+    thousands of orders is combined before the join with users."""
+    per_user_month = orders.select(
+        "user_id", P.month(P.date("order_date")).alias("order_month"), P.money("total_amount").alias("total")
+    ).filter(F.col("order_month").isNotNull()).groupBy("user_id", "order_month").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue")
+    )
+    joined = per_user_month.join(users.select("user_id", "segment"), "user_id", "inner")
+    return joined.groupBy("segment", "order_month").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue")
+    ).select(
+        "segment",
+        "order_month",
+        F.col("buyers").cast("bigint"),
+        F.col("orders").cast("bigint"),
+        F.coalesce(F.col("revenue"), F.lit(0)).cast(P.MONEY).alias("revenue"),
+    )

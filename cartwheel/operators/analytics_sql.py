@@ -89,3 +89,24 @@ SELECT CAST(row_number() OVER (ORDER BY revenue DESC, user_id) AS INTEGER) AS ra
        user_id, customer_name, segment, revenue::DOUBLE AS revenue
 FROM r ORDER BY revenue DESC, user_id LIMIT 5
 """
+
+PAYMENT_METHOD_HEALTH_SQL = current_ctes("payments") + f"""
+SELECT payment_method, {month(date('payment_date'))} AS payment_month,
+       CAST(count(*) AS BIGINT) AS attempts,
+       CAST(count(CASE WHEN status = 'succeeded' THEN 1 END) AS BIGINT) AS succeeded,
+       count(CASE WHEN status = 'succeeded' THEN 1 END)::DOUBLE / count(*) AS success_rate,
+       coalesce(sum(CASE WHEN status = 'succeeded' THEN {money('amount')} END), 0)::DECIMAL(18,2) AS collected
+FROM cur_payments
+WHERE {date('payment_date')} IS NOT NULL
+GROUP BY 1, 2
+"""
+
+SEGMENT_REVENUE_SQL = current_ctes("users", "customer_orders") + f"""
+SELECT u.segment, {month(date('o.order_date'))} AS order_month,
+       CAST(count(DISTINCT o.user_id) AS BIGINT) AS buyers,
+       CAST(count(*) AS BIGINT) AS orders,
+       coalesce(sum({money('o.total_amount')}), 0)::DECIMAL(18,2) AS revenue
+FROM cur_customer_orders o JOIN cur_users u ON u.user_id = o.user_id
+WHERE {date('o.order_date')} IS NOT NULL
+GROUP BY 1, 2
+"""

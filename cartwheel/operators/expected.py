@@ -51,6 +51,8 @@ EXPECTED_SQL: dict[str, str] = {
     "atomic_refresh": L.ATOMIC_REFRESH_SQL,
     "quality_report": R.QUALITY_REPORT_SQL,
     "sql_query": A.COHORT_CLV_SQL,
+    "payment_method_health": A.PAYMENT_METHOD_HEALTH_SQL,
+    "segment_revenue": A.SEGMENT_REVENUE_SQL,
     "stream_daily_payments": S.STREAM_DAILY_PAYMENTS_SQL,
     "stream_order_months": S.STREAM_ORDER_MONTHS_SQL,
 }

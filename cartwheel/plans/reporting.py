@@ -208,3 +208,15 @@ def approx_hot_products(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators.approx import approx_hot_products as run
 
     return run(Shop(spark, root).items)
+
+
+# Mix reports -----------------------------------------------------------
+
+
+def payment_method_health(spark: SparkSession, root: str) -> DataFrame:
+    return A.payment_method_health(Shop(spark, root).payments)
+
+
+def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return A.segment_revenue(s.users, s.orders)
