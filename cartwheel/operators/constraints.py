@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
+from cartwheel.operators.skew import salted_join
 from cartwheel.schema import FOREIGN_KEYS, SHOP_TABLES, SPECS, VIOLATION_COLUMNS
 
 BOOLEAN_DOMAIN = ("true", "false")
@@ -67,7 +68,7 @@ def primary_key(raw: DataFrame, table: str) -> DataFrame:
 def unique_email(raw_users: DataFrame) -> DataFrame:
     pairs = raw_users.filter(P.is_present("email")).select("email", "user_id").distinct()
     shared = pairs.groupBy("email").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select("email")
-    rows = pairs.join(shared, "email", "left_semi")
+    rows = salted_join(pairs, shared, "email", "left_semi")
     return _violations(rows, "users", "unique", F.lit("email"), F.col("user_id"), F.col("email"))
 
 
@@ -86,7 +87,7 @@ def foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
         refs = child.filter(P.is_present(fk.column)).select(F.col(fk.column).alias("_ref"))
         parents = parent.select(F.col(fk.parent_column).alias("_ref"))
         dangling = refs.distinct().join(parents, "_ref", "left_anti")
-        rows = child.join(dangling, child[fk.column] == dangling["_ref"], "left_semi")
+        rows = salted_join(child, dangling, fk.column, "left_semi", dim_key="_ref")
         frames.append(_violations(rows, fk.child, "foreign_key", F.lit(fk.column), F.col(SPECS[fk.child].key), F.col(fk.column)))
     return union_all(frames).distinct()
 

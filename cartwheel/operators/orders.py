@@ -7,13 +7,17 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
 from cartwheel.operators.ranking import row_numbers
+from cartwheel.operators.skew import salted_join
 
 MISMATCH_TOLERANCE = "0.01"
 
 
 def orders_without_items(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Current orders that no current order line points to."""
-    return orders.join(items.select("order_id"), "order_id", "left_anti").select("order_id", "user_id", "order_date")
+    """Current orders that no current order line points to. Lines are first
+    reduced to distinct order ids, so an order with very many lines costs one
+    row in the join."""
+    with_lines = items.select("order_id").distinct()
+    return orders.join(with_lines, "order_id", "left_anti").select("order_id", "user_id", "order_date")
 
 
 def paid_per_order(payments: DataFrame) -> DataFrame:
@@ -112,7 +116,7 @@ def late_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.col("payment_date").isNotNull()
     )
     days = F.datediff("payment_date", "order_date")
-    return p.join(o, "order_id", "inner").select("payment_id", "order_id", "status", days.alias("days_after")).filter(
+    return salted_join(p, o, "order_id").select("payment_id", "order_id", "status", days.alias("days_after")).filter(
         (F.col("days_after") < 0) | (F.col("days_after") > 5)
     )
 
@@ -123,7 +127,7 @@ def orders_before_signup(users: DataFrame, orders: DataFrame) -> DataFrame:
     o = orders.select("order_id", "user_id", P.date("order_date").alias("order_date")).filter(
         F.col("order_date").isNotNull()
     )
-    return o.join(u, "user_id", "inner").filter(F.col("order_date") < F.col("signup_date")).select(
+    return salted_join(o, u, "user_id").filter(F.col("order_date") < F.col("signup_date")).select(
         "order_id", "user_id", F.datediff("signup_date", "order_date").alias("days_before")
     )
 
@@ -135,7 +139,7 @@ def payment_anomalies(orders: DataFrame, payments: DataFrame, k: int = 5) -> Dat
     )
     order = [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()]
     top = (
-        cand.join(orders.select("order_id", "user_id", F.col("status").alias("order_status")), "order_id", "inner")
+        salted_join(cand, orders.select("order_id", "user_id", F.col("status").alias("order_status")), "order_id")
         .orderBy(*order)
         .limit(k)
     )
@@ -176,4 +180,4 @@ def email_case_collisions(users: DataFrame) -> DataFrame:
         .filter((F.col("n") > 1) & (F.col("lo") != F.col("hi")))
         .select("email_key")
     )
-    return keyed.join(groups, "email_key", "left_semi").select("email_key", "user_id", "email")
+    return salted_join(keyed, groups, "email_key", "left_semi").select("email_key", "user_id", "email")

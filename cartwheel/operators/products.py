@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
 from cartwheel.operators.ranking import row_numbers
+from cartwheel.operators.skew import salted_join
 
 VARIANT_SUFFIXES = (" Plus", " Mini", " XL")  # name suffixes that mark a variant
 RELISTED_SUFFIX = " (relisted)"  # appended to a relisted product's name
@@ -71,7 +72,8 @@ def unit_price_check(items: DataFrame, products: DataFrame) -> DataFrame:
     lines = items.select("order_item_id", "product_id", P.money("unit_price").alias("unit_price")).filter(
         F.col("unit_price").isNotNull()
     )
-    return lines.join(catalog, "product_id", "inner").filter(F.col("unit_price") != F.col("catalog_price")).select(
+    # Order lines of the hot product are spread over several tasks.
+    return salted_join(lines, catalog, "product_id").filter(F.col("unit_price") != F.col("catalog_price")).select(
         "order_item_id", "product_id", "unit_price", "catalog_price"
     )
 

@@ -14,6 +14,7 @@ from cartwheel.operators import constraints as C
 from cartwheel.operators import manifest as M
 from cartwheel.operators import profile as PF
 
+from cartwheel.operators.skew import salted_join
 from cartwheel.operators.typed import typed
 from cartwheel.plans import publish as PUB
 from cartwheel.plans.shop import Shop
@@ -235,13 +236,13 @@ def cascade_delete_tables(shop: Shop) -> dict[str, DataFrame]:
     """Current tables without inactive users and everything that hangs off
     them (orders, then those orders' lines and payments)."""
     deleted_users = shop.users.filter(F.col("is_active") == "false").select("user_id")
-    deleted_orders = shop.orders.join(deleted_users, "user_id", "left_semi").select("order_id")
+    deleted_orders = salted_join(shop.orders, deleted_users, "user_id", "left_semi").select("order_id")
     return {
         "users": shop.users.join(deleted_users, "user_id", "left_anti"),
         "products": shop.products,
-        "customer_orders": shop.orders.join(deleted_users, "user_id", "left_anti"),
-        "order_items": shop.items.join(deleted_orders, "order_id", "left_anti"),
-        "payments": shop.payments.join(deleted_orders, "order_id", "left_anti"),
+        "customer_orders": salted_join(shop.orders, deleted_users, "user_id", "left_anti"),
+        "order_items": salted_join(shop.items, deleted_orders, "order_id", "left_anti"),
+        "payments": salted_join(shop.payments, deleted_orders, "order_id", "left_anti"),
     }
 
 
