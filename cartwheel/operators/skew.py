@@ -34,12 +34,18 @@ def salted_join(
     dim_key: str | None = None,
     buckets: int = SALT_BUCKETS,
     fraction: float = HOT_FRACTION,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """``fact.join(dim, fact[key] == dim[dim_key], how)`` with hot keys of
     ``fact`` spread over ``buckets`` tasks. ``how`` is one of inner, left,
-    left_semi or left_anti (the fact side is kept whole in all of them)."""
+    left_semi or left_anti (the fact side is kept whole in all of them).
+
+    ``hot`` may give the hot keys (one column named ``key``), for instance
+    counted once on the raw table the fact side was derived from; otherwise
+    they are counted on ``fact``."""
     dim_key = dim_key or key
-    hot = F.broadcast(hot_keys(fact, key, fraction).withColumnRenamed(key, "_hot_key").withColumn("_hot", F.lit(True)))
+    hot_list = hot if hot is not None else hot_keys(fact, key, fraction)
+    hot = F.broadcast(hot_list.select(F.col(key).alias("_hot_key")).distinct().withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     f = (
         fact.join(hot, fact[key] == hot["_hot_key"], "left")

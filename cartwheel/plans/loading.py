@@ -14,7 +14,7 @@ from cartwheel.operators import constraints as C
 from cartwheel.operators import manifest as M
 from cartwheel.operators import profile as PF
 
-from cartwheel.operators.skew import salted_join
+from cartwheel.operators.skew import hot_keys, salted_join
 from cartwheel.operators.typed import typed
 from cartwheel.plans import publish as PUB
 from cartwheel.plans.shop import Shop
@@ -165,7 +165,7 @@ def classify(bound: dict[str, DataFrame]) -> dict[str, DataFrame]:
     kept: dict[str, DataFrame] = {}
     for spec in SHOP_TABLES:
         rows = CL.classify_table(bound[spec.name], spec.name, shared if spec.name == "users" else None)
-        rows = CL.check_references(rows, spec.name, kept).checkpoint(eager=True)
+        rows = CL.check_references(rows, spec.name, kept, bound[spec.name]).checkpoint(eager=True)
         out[spec.name] = rows
         kept[spec.name] = CL.kept_rows(rows)
     return out
@@ -236,13 +236,17 @@ def cascade_delete_tables(shop: Shop) -> dict[str, DataFrame]:
     """Current tables without inactive users and everything that hangs off
     them (orders, then those orders' lines and payments)."""
     deleted_users = shop.users.filter(F.col("is_active") == "false").select("user_id")
-    deleted_orders = salted_join(shop.orders, deleted_users, "user_id", "left_semi").select("order_id")
+    # Hot keys are counted once on the raw tables: a scan of one column each.
+    hot_users = hot_keys(shop.raw("customer_orders"), "user_id")
+    hot_item_orders = hot_keys(shop.raw("order_items"), "order_id")
+    hot_payment_orders = hot_keys(shop.raw("payments"), "order_id")
+    deleted_orders = salted_join(shop.orders, deleted_users, "user_id", "left_semi", hot=hot_users).select("order_id")
     return {
         "users": shop.users.join(deleted_users, "user_id", "left_anti"),
         "products": shop.products,
-        "customer_orders": salted_join(shop.orders, deleted_users, "user_id", "left_anti"),
-        "order_items": salted_join(shop.items, deleted_orders, "order_id", "left_anti"),
-        "payments": salted_join(shop.payments, deleted_orders, "order_id", "left_anti"),
+        "customer_orders": salted_join(shop.orders, deleted_users, "user_id", "left_anti", hot=hot_users),
+        "order_items": salted_join(shop.items, deleted_orders, "order_id", "left_anti", hot=hot_item_orders),
+        "payments": salted_join(shop.payments, deleted_orders, "order_id", "left_anti", hot=hot_payment_orders),
     }
 
 
