@@ -84,7 +84,8 @@ def _variant_family(name):
         F.expr(f"substring(name, 1, char_length(name) - {len(RELISTED_SUFFIX)})"),
     ).otherwise(name)
     alternatives = "|".join(s.strip() for s in VARIANT_SUFFIXES)
-    pattern = rf"(?s)^(.*?)((?: (?:{alternatives}))*)$"
+    # \z, not $: in Java patterns $ also matches before a final line break.
+    pattern = rf"(?s)^(.*?)((?: (?:{alternatives}))*)\z"
     family = F.regexp_extract(base, pattern, 1)
     suffixes = F.regexp_extract(base, pattern, 2)
     depth = F.regexp_count(suffixes, F.lit(rf" (?:{alternatives})"))

@@ -23,12 +23,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings fixed when the session starts: checkpoint files of intermediate
+# results are removed by Spark once nothing refers to them any more.
+STARTUP_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "cartwheel", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
+    for key, value in {**STARTUP_CONF, **RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
