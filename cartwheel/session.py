@@ -24,9 +24,12 @@ RECOMMENDED_CONF = {
 
 
 # Settings fixed when the session starts: checkpoint files of intermediate
-# results are removed by Spark once nothing refers to them any more.
+# results are removed by Spark once nothing refers to them any more, and
+# streaming key state lives in RocksDB (off-heap, incremental checkpoints),
+# so the per-key state of a large stream need not fit in executor memory.
 STARTUP_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
