@@ -49,9 +49,10 @@ health AS (
 SELECT a.cohort_month,
        CAST(count(*) AS BIGINT) AS customers,
        round(sum(a.revenue), 2)::DOUBLE AS total_revenue,
-       round(avg(CASE WHEN a.orders = 0 THEN 0 ELSE a.revenue::DECIMAL(38,10) / a.orders END), 2)::DOUBLE AS avg_order_value,
-       round(avg(h.ratio), 3)::DOUBLE AS successful_payment_ratio,
-       round(avg(CASE WHEN a.months = 0 THEN 0 ELSE a.orders::DECIMAL(38,10) / a.months END), 2)::DOUBLE AS order_frequency
+       -- Means are doubles here; the small guard makes an exact tie round half away from zero.
+       (floor(avg(CASE WHEN a.orders = 0 THEN 0 ELSE a.revenue::DOUBLE / a.orders END) * 100 + 0.5 + 1e-9) / 100)::DOUBLE AS avg_order_value,
+       (floor(avg(h.ratio::DOUBLE) * 1000 + 0.5 + 1e-9) / 1000)::DOUBLE AS successful_payment_ratio,
+       (floor(avg(CASE WHEN a.months = 0 THEN 0 ELSE a.orders::DOUBLE / a.months END) * 100 + 0.5 + 1e-9) / 100)::DOUBLE AS order_frequency
 FROM activity a LEFT JOIN health h ON h.user_id = a.user_id
 GROUP BY a.cohort_month
 ORDER BY a.cohort_month NULLS FIRST
