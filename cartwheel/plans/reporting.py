@@ -220,3 +220,10 @@ def payment_method_health(spark: SparkSession, root: str) -> DataFrame:
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return A.segment_revenue(s.users, s.orders)
+
+
+def report_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The Markdown report as ordered (position, line) rows."""
+    from cartwheel.operators import report as RP
+
+    return RP.markdown_lines(report_entries(spark, root))
