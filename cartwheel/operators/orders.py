@@ -109,37 +109,40 @@ def line_total_check(items: DataFrame) -> DataFrame:
     )
 
 
-def late_payments(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Payments dated before their order or more than five days after it."""
+def late_payments(orders: DataFrame, payments: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Payments dated before their order or more than five days after it.
+    ``hot`` may list hot order ids counted elsewhere (see ``skew``)."""
     o = orders.select("order_id", P.date("order_date").alias("order_date")).filter(F.col("order_date").isNotNull())
     p = payments.select("payment_id", "order_id", "status", P.date("payment_date").alias("payment_date")).filter(
         F.col("payment_date").isNotNull()
     )
     days = F.datediff("payment_date", "order_date")
-    return salted_join(p, o, "order_id").select("payment_id", "order_id", "status", days.alias("days_after")).filter(
+    return salted_join(p, o, "order_id", hot=hot).select("payment_id", "order_id", "status", days.alias("days_after")).filter(
         (F.col("days_after") < 0) | (F.col("days_after") > 5)
     )
 
 
-def orders_before_signup(users: DataFrame, orders: DataFrame) -> DataFrame:
-    """Orders dated before their user's signup date."""
+def orders_before_signup(users: DataFrame, orders: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Orders dated before their user's signup date. ``hot`` may list hot
+    user ids counted elsewhere (see ``skew``)."""
     u = users.select("user_id", P.date("signup_date").alias("signup_date")).filter(F.col("signup_date").isNotNull())
     o = orders.select("order_id", "user_id", P.date("order_date").alias("order_date")).filter(
         F.col("order_date").isNotNull()
     )
-    return salted_join(o, u, "user_id").filter(F.col("order_date") < F.col("signup_date")).select(
+    return salted_join(o, u, "user_id", hot=hot).filter(F.col("order_date") < F.col("signup_date")).select(
         "order_id", "user_id", F.datediff("signup_date", "order_date").alias("days_before")
     )
 
 
-def payment_anomalies(orders: DataFrame, payments: DataFrame, k: int = 5) -> DataFrame:
-    """The k largest payments whose status is present and not 'succeeded'."""
+def payment_anomalies(orders: DataFrame, payments: DataFrame, k: int = 5, hot: DataFrame | None = None) -> DataFrame:
+    """The k largest payments whose status is present and not 'succeeded'.
+    ``hot`` may list hot order ids counted elsewhere (see ``skew``)."""
     cand = payments.filter(P.is_present("status") & (F.col("status") != "succeeded")).select(
         "payment_id", "order_id", F.col("status").alias("payment_status"), P.money("amount").alias("amount")
     )
     order = [F.col("amount").desc_nulls_last(), F.col("payment_id").asc()]
     top = (
-        salted_join(cand, orders.select("order_id", "user_id", F.col("status").alias("order_status")), "order_id")
+        salted_join(cand, orders.select("order_id", "user_id", F.col("status").alias("order_status")), "order_id", hot=hot)
         .orderBy(*order)
         .limit(k)
     )

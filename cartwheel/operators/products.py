@@ -64,8 +64,9 @@ def top_products(items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame
     )
 
 
-def unit_price_check(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Order lines charged at a price other than the catalogue price."""
+def unit_price_check(items: DataFrame, products: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Order lines charged at a price other than the catalogue price.
+    ``hot`` may list hot product ids counted elsewhere (see ``skew``)."""
     catalog = products.select("product_id", P.money("price").alias("catalog_price")).filter(
         F.col("catalog_price").isNotNull()
     )
@@ -73,7 +74,7 @@ def unit_price_check(items: DataFrame, products: DataFrame) -> DataFrame:
         F.col("unit_price").isNotNull()
     )
     # Order lines of the hot product are spread over several tasks.
-    return salted_join(lines, catalog, "product_id").filter(F.col("unit_price") != F.col("catalog_price")).select(
+    return salted_join(lines, catalog, "product_id", hot=hot).filter(F.col("unit_price") != F.col("catalog_price")).select(
         "order_item_id", "product_id", "unit_price", "catalog_price"
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import analytics as A
 from cartwheel.operators import orders as O
 from cartwheel.operators import products as PR
+from cartwheel.operators.skew import hot_keys
 from cartwheel.plans.shop import Shop
 from cartwheel.session import new_output_dir
 from cartwheel.sources import files
@@ -75,7 +76,7 @@ def top_products(spark: SparkSession, root: str) -> DataFrame:
 
 def unit_price_check(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
-    return PR.unit_price_check(s.items, s.products)
+    return PR.unit_price_check(s.items, s.products, hot_keys(s.raw("order_items"), "product_id"))
 
 
 def variant_families(spark: SparkSession, root: str) -> DataFrame:
@@ -118,17 +119,17 @@ def line_total_check(spark: SparkSession, root: str) -> DataFrame:
 
 def late_payments(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
-    return O.late_payments(s.orders, s.payments)
+    return O.late_payments(s.orders, s.payments, hot_keys(s.raw("payments"), "order_id"))
 
 
 def orders_before_signup(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
-    return O.orders_before_signup(s.users, s.orders)
+    return O.orders_before_signup(s.users, s.orders, hot_keys(s.raw("customer_orders"), "user_id"))
 
 
 def payment_anomalies(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
-    return O.payment_anomalies(s.orders, s.payments)
+    return O.payment_anomalies(s.orders, s.payments, hot=hot_keys(s.raw("payments"), "order_id"))
 
 
 def sequential_order_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,7 @@ def report_entries(spark: SparkSession, root: str) -> DataFrame:
         O.validation_summary(O.orders_without_items(s.orders, s.items), O.payment_mismatches(s.orders, s.payments)),
         PR.top_products(s.items, s.products),
         A.high_value_customers(s.users, s.orders),
-        O.payment_anomalies(s.orders, s.payments),
+        O.payment_anomalies(s.orders, s.payments, hot=hot_keys(s.raw("payments"), "order_id")),
         A.cohort_insights(s.users, s.orders),
         REPORT_TABLES,
     ).checkpoint(eager=True)
