@@ -19,7 +19,7 @@ from cartwheel.operators.typed import typed
 from cartwheel.plans import publish as PUB
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import ALL_TABLES, SHOP_TABLES, SPECS, VIOLATION_COLUMNS
-from cartwheel.session import new_output_dir, shared_dir
+from cartwheel.session import new_output_dir, stable_dir
 from cartwheel.sources import files
 from cartwheel.sources.tables import POS, bind_columns, require_tables
 
@@ -138,7 +138,7 @@ def load_dataset(
     """Check every declared constraint; publish typed tables and a manifest
     only when there is no violation. Returns the violations (empty when the
     load was published). A failed load leaves earlier loads readable."""
-    target = target or f"{shared_dir(spark)}/cartwheel-loads/checked-{_root_id(root)}"
+    target = target or stable_dir(spark, "loads", f"checked-{_root_id(root)}")
     bound = _bound(spark, root)
     violations = C.all_violations(bound).checkpoint(eager=True)
     if violations.isEmpty():
@@ -224,7 +224,7 @@ def published_counts(spark: SparkSession, target: str) -> DataFrame:
 
 
 def atomic_refresh(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    target = target or f"{shared_dir(spark)}/cartwheel-loads/refresh-{_root_id(root)}"
+    target = target or stable_dir(spark, "loads", f"refresh-{_root_id(root)}")
     refresh(spark, root, target)
     return published_counts(spark, target)
 

@@ -67,6 +67,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def stable_dir(spark: SparkSession, kind: str, name: str) -> str:
+    """A folder under the shared folder that stays the same across runs of
+    one version of this package, for state a rerun must find (stream
+    checkpoints, published loads). State written by another version, whose
+    layout or logic may differ, lives elsewhere and is never resumed."""
+    from cartwheel import __version__
+
+    return f"{shared_dir(spark)}/cartwheel-{kind}/{__version__}/{name}"
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/cartwheel-out/{job}/{uuid.uuid4().hex}"

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
-from cartwheel.session import shared_dir
+from cartwheel.session import stable_dir
 from cartwheel.sources import uploads as U
 from cartwheel.streaming.changelog import current_versions, latest_versions, run_stream
 from cartwheel.streaming.sources import table_stream
@@ -24,7 +24,7 @@ from cartwheel.streaming.sources import table_stream
 
 def stream_home(spark: SparkSession, job: str, root: str) -> str:
     root_id = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/cartwheel-streams/{job}-{root_id}"
+    return stable_dir(spark, "streams", f"{job}-{root_id}")
 
 
 def _run_to_files(stream: DataFrame, home: str, partition_by: str | None = None) -> None:
