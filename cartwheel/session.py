@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC dates and adaptive execution with skew
 # splitting. Broadcasts are decided only at run time from the measured size
@@ -82,6 +81,14 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/cartwheel-out/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write an intermediate result as Parquet under the shared folder and read
+    it back: computed once, safe from lost executors, and with no lineage."""
+    path = new_output_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so a local path can be used with ``os``."""
     if path.startswith("file://"):
