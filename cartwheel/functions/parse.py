@@ -71,6 +71,12 @@ def round_half_away(c: Column, places: int) -> Column:
     return F.round(c, places)
 
 
+def rounded_mean(c: Column, places: int) -> Column:
+    """Round a mean kept as a double half away from zero. The last digits that
+    binary fractions leave go first, so that an exact tie is seen as one."""
+    return F.round(F.round(c, 12), places)
+
+
 def unparseable(kind: str, c: Column | str) -> Column:
     """True when a present value does not parse as ``kind``."""
     parsed = {"money": money, "integer": integer, "date": date}[kind](c)

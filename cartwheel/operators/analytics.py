@@ -118,24 +118,17 @@ def cohort_clv(users: DataFrame, orders: DataFrame, payments: DataFrame) -> Data
 
     customers, total revenue, the mean per-user order value and order
     frequency over all users (non-buyers at 0), and the mean payment success
-    ratio over users that ordered. Means are taken exactly on decimals and
-    rounded half away from zero once, at the end.
+    ratio over users that ordered. Means round half away from zero, exact ties
+    included.
     """
     per_user = user_rollup(payment_attempts(orders, payments))
-    dec = "decimal(38,18)"
-    zero = F.lit(0).cast(dec)
-    n = F.col("orders").cast("decimal(20,0)")
+    n = F.col("orders").cast("double")
     joined = users.select("user_id", "signup_date").join(per_user, "user_id", "left").select(
         P.month(P.date("signup_date")).alias("cohort_month"),
         F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(28,2)")).alias("revenue"),
-        F.when(F.col("orders") > 0, (F.col("revenue") / n).cast(dec)).otherwise(zero).alias("order_value"),
-        F.when(
-            F.col("orders") > 0,
-            (F.col("successes").cast("decimal(20,0)") / F.col("attempts").cast("decimal(20,0)")).cast(dec),
-        ).alias("ratio"),
-        F.when(F.col("months") > 0, (n / F.col("months").cast("decimal(20,0)")).cast(dec))
-        .otherwise(zero)
-        .alias("frequency"),
+        F.when(F.col("orders") > 0, F.col("revenue").cast("double") / n).otherwise(F.lit(0.0)).alias("order_value"),
+        F.when(F.col("orders") > 0, F.col("successes") / F.col("attempts")).alias("ratio"),
+        F.when(F.col("months") > 0, n / F.col("months")).otherwise(F.lit(0.0)).alias("frequency"),
     )
     return (
         joined.groupBy("cohort_month")
@@ -150,9 +143,9 @@ def cohort_clv(users: DataFrame, orders: DataFrame, payments: DataFrame) -> Data
             "cohort_month",
             F.col("customers").cast("bigint").alias("customers"),
             P.round_half_away(F.col("total_revenue"), 2).cast("double").alias("total_revenue"),
-            P.round_half_away(F.col("avg_order_value"), 2).cast("double").alias("avg_order_value"),
-            P.round_half_away(F.col("successful_payment_ratio"), 3).cast("double").alias("successful_payment_ratio"),
-            P.round_half_away(F.col("order_frequency"), 2).cast("double").alias("order_frequency"),
+            P.rounded_mean(F.col("avg_order_value"), 2).alias("avg_order_value"),
+            P.rounded_mean(F.col("successful_payment_ratio"), 3).alias("successful_payment_ratio"),
+            P.rounded_mean(F.col("order_frequency"), 2).alias("order_frequency"),
         )
         .orderBy(F.col("cohort_month").asc_nulls_first())
     )

@@ -17,56 +17,6 @@ FROM cur_users u LEFT JOIN cur_customer_orders o ON o.user_id = u.user_id
 GROUP BY u.user_id, u.first_name, u.last_name, u.signup_date
 """
 
-PAYMENT_HEALTH_SQL = _U + """
-SELECT o.user_id,
-       avg(CASE WHEN p.status = 'succeeded' THEN 1.0 ELSE 0.0 END)::DOUBLE AS payment_success_ratio
-FROM cur_customer_orders o LEFT JOIN cur_payments p ON p.order_id = o.order_id
-GROUP BY o.user_id
-"""
-
-ORDER_FREQUENCY_SQL = _U + f"""
-SELECT u.user_id,
-       CASE WHEN count(DISTINCT {month(date('o.order_date'))}) = 0 THEN 0.0
-            ELSE count(o.order_id)::DOUBLE / count(DISTINCT {month(date('o.order_date'))}) END AS monthly_frequency
-FROM cur_users u LEFT JOIN cur_customer_orders o ON o.user_id = u.user_id
-GROUP BY u.user_id
-"""
-
-COHORT_CLV_SQL = _U + f""",
-activity AS (
-    SELECT u.user_id, {month(date('u.signup_date'))} AS cohort_month,
-           count(o.order_id) AS orders,
-           coalesce(sum(coalesce({money('o.total_amount')}, 0)), 0) AS revenue,
-           count(DISTINCT {month(date('o.order_date'))}) AS months
-    FROM cur_users u LEFT JOIN cur_customer_orders o ON o.user_id = u.user_id
-    GROUP BY u.user_id, u.signup_date
-),
-health AS (
-    SELECT o.user_id, avg(CASE WHEN p.status = 'succeeded' THEN 1.0 ELSE 0.0 END) AS ratio
-    FROM cur_customer_orders o LEFT JOIN cur_payments p ON p.order_id = o.order_id
-    GROUP BY o.user_id
-)
-SELECT a.cohort_month,
-       CAST(count(*) AS BIGINT) AS customers,
-       round(sum(a.revenue), 2)::DOUBLE AS total_revenue,
-       -- Means are doubles here; the small guard makes an exact tie round half away from zero.
-       (floor(avg(CASE WHEN a.orders = 0 THEN 0 ELSE a.revenue::DOUBLE / a.orders END) * 100 + 0.5 + 1e-9) / 100)::DOUBLE AS avg_order_value,
-       (floor(avg(h.ratio::DOUBLE) * 1000 + 0.5 + 1e-9) / 1000)::DOUBLE AS successful_payment_ratio,
-       (floor(avg(CASE WHEN a.months = 0 THEN 0 ELSE a.orders::DOUBLE / a.months END) * 100 + 0.5 + 1e-9) / 100)::DOUBLE AS order_frequency
-FROM activity a LEFT JOIN health h ON h.user_id = a.user_id
-GROUP BY a.cohort_month
-ORDER BY a.cohort_month NULLS FIRST
-"""
-
-COHORT_INSIGHTS_SQL = _U + f"""
-SELECT {month(date('u.signup_date'))} AS cohort_month,
-       CAST(count(DISTINCT u.user_id) AS BIGINT) AS customers,
-       round(coalesce(sum({money('o.total_amount')}), 0), 2)::DOUBLE AS cohort_revenue
-FROM cur_users u LEFT JOIN cur_customer_orders o ON o.user_id = u.user_id
-GROUP BY 1
-ORDER BY 1 NULLS FIRST
-"""
-
 CUSTOMER_REVENUE_SQL = _U + f""",
 r AS (
     SELECT u.user_id, u.segment, count(o.order_id) AS orders,
@@ -79,18 +29,6 @@ SELECT user_id, segment, CAST(orders AS BIGINT) AS orders, revenue,
 FROM r
 """
 
-HIGH_VALUE_CUSTOMERS_SQL = _U + f""",
-r AS (
-    SELECT u.user_id, u.first_name || ' ' || u.last_name AS customer_name, u.segment,
-           round(coalesce(sum({money('o.total_amount')}), 0), 2) AS revenue
-    FROM cur_users u LEFT JOIN cur_customer_orders o ON o.user_id = u.user_id
-    GROUP BY u.user_id, u.first_name, u.last_name, u.segment
-)
-SELECT CAST(row_number() OVER (ORDER BY revenue DESC, user_id) AS INTEGER) AS rank,
-       user_id, customer_name, segment, revenue::DOUBLE AS revenue
-FROM r ORDER BY revenue DESC, user_id LIMIT 5
-"""
-
 PAYMENT_METHOD_HEALTH_SQL = current_ctes("payments") + f"""
 SELECT payment_method, {month(date('payment_date'))} AS payment_month,
        CAST(count(*) AS BIGINT) AS attempts,

@@ -44,5 +44,5 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACC
 
 def approx_hot_products(items: DataFrame, threshold: float = HOT_SHARE) -> DataFrame:
     total = items.select(F.count(F.lit(1))).scalar()
-    counts = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    counts = items.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
     return counts.select("product_id", (F.col("_n") / total).alias("share")).filter(F.col("share") > threshold)

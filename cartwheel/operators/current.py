@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwheel.schema import SPECS
 from cartwheel.sources.tables import POS
 
 
@@ -21,6 +22,6 @@ def current_rows(raw: DataFrame, key: str) -> DataFrame:
     return raw.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def current(raw: DataFrame) -> DataFrame:
-    """Current rows of a shop table whose first column is its key."""
-    return current_rows(raw, raw.columns[0])
+def current(raw: DataFrame, table: str) -> DataFrame:
+    """Current rows of a shop table by its declared key, wherever that stands."""
+    return current_rows(raw, SPECS[table].key)

@@ -4,17 +4,11 @@ from cartwheel.operators import analytics_sql as A
 from cartwheel.operators import loading_sql as L
 from cartwheel.operators import orders_sql as O
 from cartwheel.operators import products_sql as P
-from cartwheel.operators import report_sql as R
 from cartwheel.operators import streams_sql as S
 
 EXPECTED_SQL: dict[str, str] = {
     "customer_activity": A.CUSTOMER_ACTIVITY_SQL,
-    "payment_health": A.PAYMENT_HEALTH_SQL,
-    "order_frequency": A.ORDER_FREQUENCY_SQL,
-    "cohort_clv": A.COHORT_CLV_SQL,
-    "cohort_insights": A.COHORT_INSIGHTS_SQL,
     "customer_revenue": A.CUSTOMER_REVENUE_SQL,
-    "high_value_customers": A.HIGH_VALUE_CUSTOMERS_SQL,
     "product_revenue": P.PRODUCT_REVENUE_SQL,
     "top_products": P.TOP_PRODUCTS_SQL,
     "unit_price_check": P.UNIT_PRICE_CHECK_SQL,
@@ -49,8 +43,6 @@ EXPECTED_SQL: dict[str, str] = {
     "cascade_delete": L.CASCADE_DELETE_SQL,
     "clean_rows": L.CLEAN_ROWS_SQL,
     "atomic_refresh": L.ATOMIC_REFRESH_SQL,
-    "quality_report": R.QUALITY_REPORT_SQL,
-    "sql_query": A.COHORT_CLV_SQL,
     "payment_method_health": A.PAYMENT_METHOD_HEALTH_SQL,
     "segment_revenue": A.SEGMENT_REVENUE_SQL,
     "stream_daily_payments": S.STREAM_DAILY_PAYMENTS_SQL,

@@ -13,18 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwheel.session import shared_dir
+from cartwheel.session import checkpointed
 
 
 def row_numbers(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Add ``name`` = 1..n following ``order``, which must be a total order."""
-    shared_dir(df.sparkSession)  # make sure a checkpoint folder is set
-    staged = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mono", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    placed = df.orderBy(*order).withColumn("_part", F.spark_partition_id())
+    staged = checkpointed(placed.withColumn("_mono", F.monotonically_increasing_id()))
     counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

@@ -18,19 +18,17 @@ from pyspark.sql import functions as F
 SECTIONS = ("table_row_counts", "validations", "top_products", "high_value_customers", "anomalies", "cohort_insights")
 REPORT_COLUMNS = ("section", "position", "entry_key", "figure", "status")
 CHECK_ORDER = ("orders_without_items", "payment_mismatches")
-TITLES = {
-    "table_row_counts": "## Table row counts",
-    "validations": "## Integrity checks",
-    "top_products": "## Top products by revenue",
-    "high_value_customers": "## High-value customers",
-    "anomalies": "## Payment anomalies",
-    "cohort_insights": "## Cohort insights",
-}
 NO_ANOMALIES = "- No payment anomalies found."
 
 
+def heading(section: str) -> str:
+    return "## " + section.replace("_", " ").capitalize()
+
+
 def _money_text(c: str) -> Column:
-    return F.format_string("%.2f", F.col(c).cast("double"))
+    """Dollars and cents, or words where there is no amount."""
+    amount = F.col(c).cast("double")
+    return F.when(amount.isNull(), F.lit("no amount")).otherwise(F.format_string("$%.2f", amount))
 
 
 def _entries(
@@ -80,25 +78,25 @@ def report_entries(
         _entries(
             top_products, "top_products", F.col("rank"), "product_id", "revenue",
             _json("rank", "product_id", "name", "revenue"),
-            F.format_string("- %s %s: $%s", "product_id", "name", _money_text("revenue")),
+            F.format_string("- %s %s: %s", "product_id", "name", _money_text("revenue")),
         ),
         _entries(
             customers, "high_value_customers", F.col("rank"), "user_id", "revenue",
             _json("rank", "user_id", "customer_name", "segment", "revenue"),
-            F.format_string("- %s %s (%s): $%s", "user_id", "customer_name", "segment", _money_text("revenue")),
+            F.format_string("- %s %s (%s): %s", "user_id", "customer_name", "segment", _money_text("revenue")),
         ),
         _entries(
             anomalies, "anomalies", F.col("rank"), "payment_id", "amount",
             _json("rank", "payment_id", "order_id", "user_id", "order_status", "payment_status", "amount"),
             F.format_string(
-                "- payment %s of order %s (%s): %s, $%s", "payment_id", "order_id", "order_status", "payment_status", _money_text("amount")
+                "- payment %s of order %s (%s): %s, %s", "payment_id", "order_id", "order_status", "payment_status", _money_text("amount")
             ),
         ),
         _entries(
             cohorts.withColumn("_p", month_pos), "cohort_insights", F.col("_p"), "cohort_month", "cohort_revenue",
             _json("cohort_month", "customers", "cohort_revenue"),
             F.format_string(
-                "- %s: %d customers, $%s revenue", F.coalesce("cohort_month", F.lit("unknown month")), "customers", _money_text("cohort_revenue")
+                "- %s: %d customers, %s revenue", F.coalesce("cohort_month", F.lit("unknown month")), "customers", _money_text("cohort_revenue")
             ),
         ),
     ]
@@ -136,7 +134,7 @@ def markdown_lines(entries: DataFrame) -> DataFrame:
     spark = entries.sparkSession
     sec = F.array_position(F.array(*[F.lit(s) for s in SECTIONS]), F.col("section"))
     headers = spark.createDataFrame(
-        [(0, 0, "# Data quality report")] + [(i + 1, 0, TITLES[s]) for i, s in enumerate(SECTIONS)], "s int, p int, line string"
+        [(0, 0, "# Data quality report")] + [(i + 1, 0, heading(s)) for i, s in enumerate(SECTIONS)], "s int, p int, line string"
     )
     lines = entries.select(sec.alias("s"), F.col("position").alias("p"), "line")
     anomalies = SECTIONS.index("anomalies") + 1

@@ -19,7 +19,7 @@ from cartwheel.operators.typed import typed
 from cartwheel.plans import publish as PUB
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import ALL_TABLES, SHOP_TABLES, SPECS, VIOLATION_COLUMNS
-from cartwheel.session import new_output_dir, stable_dir
+from cartwheel.session import checkpointed, new_output_dir, stable_dir
 from cartwheel.sources import files
 from cartwheel.sources.tables import POS, bind_columns, require_tables
 
@@ -140,7 +140,7 @@ def load_dataset(
     load was published). A failed load leaves earlier loads readable."""
     target = target or stable_dir(spark, "loads", f"checked-{_root_id(root)}")
     bound = _bound(spark, root)
-    violations = C.all_violations(bound).checkpoint(eager=True)
+    violations = checkpointed(C.all_violations(bound))
     if violations.isEmpty():
         manifest = manifest_row(bound, run_label, producer)
         load_id = manifest.first()["source_sha1"]
@@ -165,7 +165,7 @@ def classify(bound: dict[str, DataFrame]) -> dict[str, DataFrame]:
     kept: dict[str, DataFrame] = {}
     for spec in SHOP_TABLES:
         rows = CL.classify_table(bound[spec.name], spec.name, shared if spec.name == "users" else None)
-        rows = CL.check_references(rows, spec.name, kept, bound[spec.name]).checkpoint(eager=True)
+        rows = checkpointed(CL.check_references(rows, spec.name, kept, bound[spec.name]))
         out[spec.name] = rows
         kept[spec.name] = CL.kept_rows(rows)
     return out
@@ -198,9 +198,8 @@ def refresh(
     bound = _bound(spark, root)
     manifest = manifest_row(bound, run_label, producer)
     load_id = manifest.first()["source_sha1"]
-    done = PUB.completed_load(spark, target, load_id)
-    if done:
-        return done
+    if PUB.completed_load(spark, target, load_id):
+        return PUB.announce(spark, target, load_id)
     classified = classify(bound)
     tables = {n: typed(CL.kept_rows(classified[n]).select(*SPECS[n].columns), n) for n in SHOP_NAMES}
     return PUB.publish(spark, target, load_id, tables, manifest)
@@ -292,7 +291,7 @@ def json_export(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     nulls; return each payment's line."""
     out_dir = out_dir or new_output_dir(spark, "json_export")
     payments = Shop(spark, root).payments.select(*SPECS["payments"].columns)
-    lines = payments.select("payment_id", files.json_lines(payments)).checkpoint(eager=True)
+    lines = checkpointed(payments.select("payment_id", files.json_lines(payments)))
     lines.select("json_line").write.mode("overwrite").text(f"{out_dir}/payments")
     return lines
 
@@ -321,7 +320,7 @@ def sql_query(spark: SparkSession, root: str, statement: str | None = None, out_
     Without a statement, runs the cohort lifetime value query."""
     out_dir = out_dir or new_output_dir(spark, "sql_query")
     current_views(spark, root)
-    result = spark.sql(statement or default_statement()).checkpoint(eager=True)
+    result = checkpointed(spark.sql(statement or default_statement()))
     files.write_csv(result, f"{out_dir}/csv")
     files.write_json(result, f"{out_dir}/json")
     return result

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import analytics as A
 from cartwheel.operators import orders as O
+from cartwheel.operators import payments as PY
 from cartwheel.operators import products as PR
 from cartwheel.operators.skew import hot_keys
 from cartwheel.plans.shop import Shop
-from cartwheel.session import new_output_dir
+from cartwheel.session import checkpointed, new_output_dir
 from cartwheel.sources import files
 
 
@@ -43,7 +44,7 @@ def cohort_clv(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     """Cohort lifetime value, exported as CSV (month order, header) and JSON
     records (sorted keys, explicit nulls). Returns the exported rows."""
     out_dir = out_dir or new_output_dir(spark, "cohort_clv")
-    result = cohort_clv_result(spark, root).checkpoint(eager=True)
+    result = checkpointed(cohort_clv_result(spark, root))
     files.write_csv(result, f"{out_dir}/csv")
     files.write_json(result, f"{out_dir}/json")
     return result
@@ -155,7 +156,7 @@ def report_entries(spark: SparkSession, root: str) -> DataFrame:
 
     s = Shop(spark, root)
     raw = {t: s.raw(t) for t in REPORT_TABLES}
-    return RP.report_entries(
+    return checkpointed(RP.report_entries(
         table_row_counts(raw, REPORT_TABLES),
         O.validation_summary(O.orders_without_items(s.orders, s.items), O.payment_mismatches(s.orders, s.payments)),
         PR.top_products(s.items, s.products),
@@ -163,7 +164,7 @@ def report_entries(spark: SparkSession, root: str) -> DataFrame:
         O.payment_anomalies(s.orders, s.payments, hot=hot_keys(s.raw("payments"), "order_id")),
         A.cohort_insights(s.users, s.orders),
         REPORT_TABLES,
-    ).checkpoint(eager=True)
+    ))
 
 
 def quality_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -185,7 +186,7 @@ def report_document(spark: SparkSession, root: str, out_dir: str | None = None)
     from cartwheel.operators import report as RP
 
     out_dir = out_dir or new_output_dir(spark, "report_document")
-    doc = RP.report_document(report_entries(spark, root)).checkpoint(eager=True)
+    doc = checkpointed(RP.report_document(report_entries(spark, root)))
     doc.coalesce(1).write.mode("errorifexists").text(f"{out_dir}/report.json")
     return doc
 
@@ -228,3 +229,18 @@ def report_lines(spark: SparkSession, root: str) -> DataFrame:
     from cartwheel.operators import report as RP
 
     return RP.markdown_lines(report_entries(spark, root))
+
+
+def payment_retry_chains(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return PY.retry_chains(s.orders, s.payments)
+
+
+def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return PY.refund_rate(s.payments, s.items, s.products)
+
+
+def reseller_flags(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return PY.unusual_buyers(s.users, s.orders)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.current import current
 from cartwheel.session import apply_runtime_conf
-from cartwheel.sources.tables import POS, read_raw
+from cartwheel.sources.tables import POS, bind_columns, read_raw
 
 
 class Shop:
@@ -30,7 +30,7 @@ class Shop:
     def current(self, name: str) -> DataFrame:
         """One row per key, the row stored last; without ``_pos``."""
         if name not in self._current:
-            self._current[name] = current(self.raw(name)).drop(POS)
+            self._current[name] = current(bind_columns(self.raw(name), name), name).drop(POS)
         return self._current[name]
 
     @cached_property

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cartwheel.operators import uploads as UP
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import SHOP_TABLES, SPECS
-from cartwheel.session import new_output_dir
+from cartwheel.session import checkpointed, new_output_dir
 from cartwheel.sources import uploads as U
 
 
@@ -40,7 +40,7 @@ def merge_uploads(spark: SparkSession, root: str, out_dir: str | None = None) ->
     key), write the merged tables, and return one row per touched key."""
     out_dir = out_dir or new_output_dir(spark, "merge_uploads")
     shop = Shop(spark, root)
-    winners = UP.upload_winners(_parsed(spark, root)).checkpoint(eager=True)
+    winners = checkpointed(UP.upload_winners(_parsed(spark, root)))
     current = {t.name: shop.current(t.name) for t in SHOP_TABLES}
     for name, rows in current.items():
         UP.merged_table(rows, winners, name).write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")

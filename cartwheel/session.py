@@ -23,12 +23,9 @@ RECOMMENDED_CONF = {
 
 
 # Settings fixed when the session starts: checkpoint files of intermediate
-# results are removed by Spark once nothing refers to them any more, and
-# streaming key state lives in RocksDB (off-heap, incremental checkpoints),
-# so the per-key state of a large stream need not fit in executor memory.
+# results are removed by Spark once nothing refers to them any more.
 STARTUP_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -89,17 +86,20 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used with ``os``."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Checkpoint a result into the shared folder, which is set up if need be."""
+    spark = df.sparkSession
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
+def file_version(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a single file; empty for a folder."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    status = hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath)
+    return "" if status.isDirectory() else f"{status.getLen()}-{status.getModificationTime()}"
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -1,19 +1,16 @@
 """Read the raw shop tables with their stored row position.
 
 "Stored last wins" is a rule of the data, so every raw row carries ``_pos``:
-its row index inside its Parquet file (``_metadata.row_index``), together
-with the file path when the table spans several files. Ordering by ``_pos``
+its file and its row index inside it (``_metadata.row_index``). Ordering by ``_pos``
 reproduces the stored order without any global sort or single-partition
 numbering.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwheel.schema import ALL_TABLES
-
 POS = "_pos"
 
 
@@ -55,18 +52,10 @@ def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
 
 def with_position(df: DataFrame) -> DataFrame:
     """Add ``_pos`` from the Parquet scan's file metadata."""
-    row = F.col("_metadata.row_index")
-    if len(df.inputFiles()) > 1:
-        pos: Column = F.struct(F.col("_metadata.file_path").alias("file"), row.alias("row"))
-    else:
-        pos = row
+    pos = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"))
     return df.select(*df.columns, pos.alias(POS))
 
 
-def read_tables(spark: SparkSession, root: str, names: tuple[str, ...] = ALL_TABLES) -> dict[str, DataFrame]:
-    return {n: read_raw(spark, root, n) for n in names}
-
-
 def data_columns(df: DataFrame) -> list[str]:
     """The table's own columns, without helper columns such as ``_pos``."""
     return [c for c in df.columns if not c.startswith("_")]
@@ -104,9 +93,9 @@ def bind_columns(df: DataFrame, table: str) -> DataFrame:
 
 
 def require_tables(spark: SparkSession, root: str, names) -> None:
-    """Fail before any work if one of the tables is absent."""
+    """Fail before any work if one of the tables is absent in either format."""
     from cartwheel.session import exists
 
-    absent = [n for n in names if not exists(spark, table_path(root, n))]
+    absent = [n for n in names if not any(exists(spark, table_path(root, n, ext)) for ext in ("parquet", "csv"))]
     if absent:
         raise MissingTableError(f"missing tables under {root}: {', '.join(absent)}")

@@ -17,20 +17,33 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-RECORD_MARK = "\ue000"  # private-use characters never found in shop exports
+RECORD_MARK = "\ue000"
 FIELD_MARK = "\ue001"
+ESCAPE = "\ue002"
+# Where a text holds these characters itself, they are written as the escape and a
+# digit until the text has been split.
+ESCAPED = {ESCAPE: ESCAPE + "2", RECORD_MARK: ESCAPE + "0", FIELD_MARK: ESCAPE + "1"}
 BOM = "\ufeff"
 
 
+def _plain(x: Column) -> Column:
+    """Undo the escapes, the escape character itself last."""
+    for mark in reversed(ESCAPED):
+        x = F.replace(x, F.lit(ESCAPED[mark]), F.lit(mark))
+    return x
+
+
 def _unquote_field(x: Column) -> Column:
     quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
     inner = F.replace(F.substring(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
-    return F.when(quoted, inner).otherwise(x)
+    return _plain(F.when(quoted, inner).otherwise(x))
 
 
 def split_records(body: Column) -> Column:
     """array<array<string>>: every record (header first) as its fields."""
     text = F.regexp_replace(body, f"^{BOM}", "")
+    for mark, escaped in ESCAPED.items():
+        text = F.replace(text, F.lit(mark), F.lit(escaped))
     segments = F.split(text, '"', -1)
     marked = F.transform(
         segments,

@@ -1,13 +1,11 @@
-"""Keyed "latest version wins" streams, kept in the JVM state store.
+"""Keyed "latest version wins" streams.
 
 Rows of one key may arrive many times: exact repeats, corrections, late
-versions. A streaming aggregation per key keeps, in Spark's state store,
-the version with the greatest stored position (``max_by``), and in update
-mode each micro-batch yields only the keys it touched, with their current
-version. Those versions are appended to a version log, one folder per batch
-id. Reading the log and keeping, per key, the version of the latest batch
-gives the current rows, from which the totals are grouped; a late or
-replacing row simply moves its key's contribution to another group.
+versions. Each micro-batch is reduced to one row per key, the one stored last in
+it, and appended to a version log, one folder per batch id. Reading the log and
+keeping, per key, the version of the latest batch gives the current rows, from
+which the totals are grouped; a late or replacing row simply moves its key's
+contribution to another group. No state is kept between batches.
 
 Each batch is written once: a replayed batch id whose folder is already
 committed is skipped, and an interrupted write leaves only an attempt folder
@@ -26,17 +24,16 @@ from cartwheel.session import exists, list_dirs
 SUCCESS = "_SUCCESS"
 
 
-def latest_versions(stream: DataFrame, key: str, values: list[Column]) -> DataFrame:
-    """Per key, the version stored last so far (streaming aggregation)."""
-    position = F.struct(F.col("_file"), F.col("_row"))
-    return stream.groupBy(key).agg(F.max_by(F.struct(*values), position).alias("v"))
+def latest_versions(rows: DataFrame, key: str, values: list[Column]) -> DataFrame:
+    """Per key, the version stored last in these rows."""
+    return rows.groupBy(key).agg(F.max_by(F.struct(*values), F.struct("_time", "_file", "_row")).alias("v"))
 
 
 def _batch_dir(home: str, batch_id: int) -> str:
     return f"{home}/versions/batch={batch_id:012d}"
 
 
-def write_versions(spark: SparkSession, home: str):
+def write_versions(spark: SparkSession, home: str, key: str, values: list[Column]):
     """``foreachBatch`` function appending one batch of changed keys."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +41,7 @@ def write_versions(spark: SparkSession, home: str):
         for attempt in list_dirs(spark, folder):
             if exists(spark, f"{folder}/{attempt}/{SUCCESS}"):
                 return
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
+        latest_versions(batch, key, values).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(
             f"{folder}/attempt={uuid.uuid4().hex}"
         )
 
@@ -72,12 +69,11 @@ def current_versions(spark: SparkSession, home: str, key: str, schema: str) -> D
     return log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).select(key, "v.*")
 
 
-def run_stream(stream: DataFrame, spark: SparkSession, home: str) -> None:
+def run_stream(stream: DataFrame, spark: SparkSession, home: str, key: str, values: list[Column]) -> None:
     """Drain the input that has arrived and stop; progress is checkpointed."""
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{home}/checkpoint")
-        .foreachBatch(write_versions(spark, home))
+        stream.writeStream.option("checkpointLocation", f"{home}/checkpoint")
+        .foreachBatch(write_versions(spark, home, key, values))
         .trigger(availableNow=True)
         .start()
     )

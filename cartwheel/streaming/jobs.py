@@ -12,25 +12,26 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
-from cartwheel.session import stable_dir
+from cartwheel.session import file_version, stable_dir
 from cartwheel.sources import uploads as U
-from cartwheel.streaming.changelog import current_versions, latest_versions, run_stream
+from cartwheel.sources.tables import table_path
+from cartwheel.streaming.changelog import current_versions, run_stream
 from cartwheel.streaming.sources import table_stream
 
 
-def stream_home(spark: SparkSession, job: str, root: str) -> str:
-    root_id = hashlib.sha1(root.encode("utf-8")).hexdigest()[:16]
-    return stable_dir(spark, "streams", f"{job}-{root_id}")
+def stream_home(spark: SparkSession, job: str, root: str, table: str) -> str:
+    """Where a job keeps its state. A table kept as one file starts afresh when
+    the file has been written anew; a folder of part files goes on."""
+    version = file_version(spark, table_path(root, table))
+    return stable_dir(spark, "streams", f"{job}-{hashlib.sha1(f'{root} {version}'.encode()).hexdigest()[:16]}")
 
 
-def _run_to_files(stream: DataFrame, home: str, partition_by: str | None = None) -> None:
+def _run_to_files(stream: DataFrame, home: str) -> None:
     writer = stream.writeStream.format("parquet").option("checkpointLocation", f"{home}/checkpoint").outputMode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     query = writer.trigger(availableNow=True).start(f"{home}/output")
     query.awaitTermination()
 
@@ -40,17 +41,13 @@ def _run_to_files(stream: DataFrame, home: str, partition_by: str | None = None)
 PAYMENT_VERSION = "payment_id string, payment_date date, ok boolean, amount decimal(18,2)"
 
 
-def payment_versions(payments: DataFrame) -> DataFrame:
-    """Streaming: the current version of every payment touched so far."""
-    return latest_versions(
-        payments,
-        "payment_id",
-        [
-            P.date("payment_date").alias("payment_date"),
-            F.coalesce(F.col("status") == "succeeded", F.lit(False)).alias("ok"),
-            P.money("amount").alias("amount"),
-        ],
-    )
+def payment_values() -> list[Column]:
+    """What is kept of a payment's version."""
+    return [
+        P.date("payment_date").alias("payment_date"),
+        F.coalesce(F.col("status") == "succeeded", F.lit(False)).alias("ok"),
+        P.money("amount").alias("amount"),
+    ]
 
 
 def daily_payments(current: DataFrame) -> DataFrame:
@@ -76,8 +73,8 @@ def stream_daily_payments(spark: SparkSession, root: str, home: str | None = Non
     """Daily payment attempts, successes and collected amount, maintained
     from the payments stream; a later version of a payment replaces the
     earlier one, and late rows are never dropped."""
-    home = home or stream_home(spark, "daily_payments", root)
-    run_stream(payment_versions(table_stream(spark, root, "payments")), spark, home)
+    home = home or stream_home(spark, "daily_payments", root, "payments")
+    run_stream(table_stream(spark, root, "payments"), spark, home, "payment_id", payment_values())
     return daily_payments(current_versions(spark, home, "payment_id", PAYMENT_VERSION))
 
 
@@ -86,13 +83,9 @@ def stream_daily_payments(spark: SparkSession, root: str, home: str | None = Non
 ORDER_VERSION = "order_id string, order_month string, total decimal(18,2)"
 
 
-def order_versions(orders: DataFrame) -> DataFrame:
-    """Streaming: the current version of every order touched so far."""
-    return latest_versions(
-        orders,
-        "order_id",
-        [P.month(P.date("order_date")).alias("order_month"), P.money("total_amount").alias("total")],
-    )
+def order_values() -> list[Column]:
+    """What is kept of an order's version."""
+    return [P.month(P.date("order_date")).alias("order_month"), P.money("total_amount").alias("total")]
 
 
 def order_months(current: DataFrame) -> DataFrame:
@@ -112,8 +105,8 @@ def order_months(current: DataFrame) -> DataFrame:
 def stream_order_months(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
     """Orders and order revenue per order month, maintained from the orders
     stream with replacement of earlier versions of an order."""
-    home = home or stream_home(spark, "order_months", root)
-    run_stream(order_versions(table_stream(spark, root, "customer_orders")), spark, home)
+    home = home or stream_home(spark, "order_months", root, "customer_orders")
+    run_stream(table_stream(spark, root, "customer_orders"), spark, home, "order_id", order_values())
     return order_months(current_versions(spark, home, "order_id", ORDER_VERSION))
 
 
@@ -125,7 +118,7 @@ def stream_upload_ingest(spark: SparkSession, root: str, home: str | None = None
     each micro-batch once, so every file's records are appended exactly once
     across stops and restarts; a re-upload under a new file_id is its own
     file."""
-    home = home or stream_home(spark, "upload_ingest", root)
-    files = table_stream(spark, root, "upload_files").drop("_file", "_row")
+    home = home or stream_home(spark, "upload_ingest", root, "upload_files")
+    files = table_stream(spark, root, "upload_files").drop("_time", "_file", "_row")
     _run_to_files(U.csv_scan(U.parse_uploads(files)), home)
     return spark.read.parquet(f"{home}/output")

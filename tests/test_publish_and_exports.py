@@ -8,6 +8,7 @@ from cartwheel.operators import generate as G
 from cartwheel.plans import loading, publish, uploads
 from cartwheel.schema import SHOP_TABLES, SPECS
 from tests.conftest import data_dir
+from tests.pools import pools
 
 
 def test_json_export_round_trip(spark, scratch):
@@ -78,7 +79,7 @@ def test_refresh_survives_a_stop(spark, scratch, monkeypatch):
 
 def test_failed_load_keeps_previous(spark, tmp_path):
     good = str(tmp_path / "good")
-    tables = G.generate_dataset(spark, 120, 25, seed=5)
+    tables = G.generate_dataset(spark, *pools(spark), 120, 25, seed=5)
     for t in SHOP_TABLES:
         tables[t.name].write.parquet(f"{good}/{t.name}.parquet")
     target = str(tmp_path / "loads")
@@ -94,7 +95,7 @@ def test_failed_load_keeps_previous(spark, tmp_path):
 
 def test_missing_table_fails_before_any_write(spark, tmp_path):
     root = str(tmp_path / "partial")
-    tables = G.generate_dataset(spark, 50, 20, seed=1)
+    tables = G.generate_dataset(spark, *pools(spark), 50, 20, seed=1)
     for t in SHOP_TABLES[:-1]:
         tables[t.name].write.parquet(f"{root}/{t.name}.parquet")
     from cartwheel.sources.tables import MissingTableError

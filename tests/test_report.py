@@ -24,5 +24,5 @@ def test_markdown_placeholder_without_anomalies(spark):
     with_rows = [r.line for r in RP.markdown_lines(entries).orderBy("position").collect()]
     assert RP.NO_ANOMALIES not in with_rows and with_rows[0].startswith("# ")
     quiet = [r.line for r in RP.markdown_lines(entries.filter("section <> 'anomalies'")).orderBy("position").collect()]
-    i = quiet.index(RP.TITLES["anomalies"])
+    i = quiet.index(RP.heading("anomalies"))
     assert quiet[i + 1] == RP.NO_ANOMALIES
