@@ -16,6 +16,7 @@ from cartwheel.llm.nearest import nearest
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.piece_counts import piece_counts
 from cartwheel.llm.repeated_lines import without_repeated_lines
+from cartwheel.llm.repeated_passages import repeated_passages
 from cartwheel.llm.sharding import shard_documents
 from cartwheel.llm.similar_texts import similar_groups
 from cartwheel.llm.surrogates import with_surrogates
@@ -52,6 +53,11 @@ def even_shards(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("*", F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard"))
 
 
+def shared_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages that documents share with earlier ones, small changes included."""
+    return repeated_passages(table(spark, root, "documents"))
+
+
 def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     """A toxicity score for every document; a third of the labels is held out."""
     docs = table(spark, root, "documents").select("doc_id", "text")

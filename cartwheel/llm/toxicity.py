@@ -27,6 +27,7 @@ from cartwheel.llm.words import LETTERS_AND_DIGITS, Words, hashed_words
 MOST_LABELLED = 2500
 #: Common English insults that vote even where no labelled document uses them.
 LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown"]
+LEXICON_WEIGHT = 5.0  # of an insult that no sampled document uses
 HEADS = (4, 5, 6)  # bytes of a word's beginning
 VOTERS = 300
 CERTAIN = 12.0  # log likelihood ratio above which a sign's link with the label is no accident
@@ -92,7 +93,7 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Classifier:
     """Learn from the signs and the label of each sampled document."""
     lexicon = np.sort(next(hashed_words(pa.array([" ".join(LEXICON)]), LETTERS_AND_DIGITS)).hash)
     if not len(documents) or toxic.all() or not toxic.any():
-        return Classifier(lexicon, np.full(len(lexicon), 5.0), -3.0)
+        return Classifier(lexicon, np.full(len(lexicon), LEXICON_WEIGHT), -3.5)
     row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
     names, column = np.unique(np.concatenate(documents), return_inverse=True)
     clean_n, toxic_n = (np.bincount(column[toxic[row] == c], minlength=len(names)) for c in (False, True))
@@ -115,8 +116,10 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Classifier:
         curve = (table * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ table + ridge
         weights += np.linalg.solve(curve, table.T @ (posterior - p) - ridge @ weights)
     weights, bias = weights[:-1], weights[-1]
-    order = np.argsort(names[chosen])
-    return Classifier(names[chosen][order], weights[order], float(bias))
+    unseen = np.setdiff1d(lexicon, names)
+    known, weights = np.concatenate([names[chosen], unseen]), np.concatenate([weights, np.full(len(unseen), LEXICON_WEIGHT)])
+    order = np.argsort(known)
+    return Classifier(known[order], weights[order], float(bias))
 
 
 def sampled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, toxic_col: str, most: int) -> tuple[list, np.ndarray]:
