@@ -176,9 +176,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     words = texts.select("id", "words").dropDuplicates(["id"])
     a_from, a_words = part("a0", "a1")
     b_from, b_words = part("b0", "b1")
-    pairs = linked.join(words, "id").select("id", "source_id", "b0", "b1", a_from.alias("a_from"), a_words.alias("a_words"))
+    pairs = linked.join(words, "id").select(
+        "id", "source_id", "b0", "b1", (F.col("a0") - a_from).alias("a_at"), (F.col("a1") - F.col("a0")).alias("size"), a_from.alias("a_from"), a_words.alias("a_words")
+    )
     pairs = pairs.join(words.withColumnRenamed("id", "source_id"), "source_id")
-    pairs = pairs.select("id", "source_id", "a_from", "a_words", b_from.alias("b_from"), b_words.alias("b_words"))
+    pairs = pairs.select("id", "source_id", "a_from", "a_words", "a_at", "size", (F.col("b0") - b_from).alias("b_at"), b_from.alias("b_from"), b_words.alias("b_words"))
     names = [id_col, "source_id", "start_word", "end_word", "source_start", "source_end", "equal_words"]
     id_kind = rows.schema["id"].dataType
     schema = T.StructType([T.StructField(n, id_kind if i < 2 else T.IntegerType()) for i, n in enumerate(names)])
@@ -186,8 +188,10 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, found = [], []
-            for i, r in enumerate(batch.select(["a_from", "a_words", "b_from", "b_words"]).to_pylist()):
-                for a, b, c, d, equal in passages(np.frombuffer(r["a_words"], np.uint16), np.frombuffer(r["b_words"], np.uint16)):
+            for i, r in enumerate(batch.to_pylist()):
+                own, source = (np.frombuffer(r[x], np.uint16) for x in ("a_words", "b_words"))
+                exact = equal_passage(own, source, r["a_at"], r["b_at"], r["size"] + SEED_WORDS)
+                for a, b, c, d, equal in exact or passages(own, source):
                     if b - a >= LEAST_WORDS and equal >= LEAST_EQUAL * max(b - a, d - c):
                         owner.append(i)
                         found.append((r["a_from"] + a, r["a_from"] + b, r["b_from"] + c, r["b_from"] + d, equal))
@@ -198,16 +202,38 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return pairs.mapInArrow(align, schema).distinct()
 
 
+def equal_run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences have in common from their start."""
+    size = min(len(a), len(b))
+    differ = np.flatnonzero(a[:size] != b[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def go_on(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sequences share two words in a row. Without them no alignment
+    gains anything beyond a mismatch."""
+    pairs = [x[:-1].astype(np.uint32) << 16 | x[1:] for x in (a, b)]
+    return bool(np.isin(*pairs).any())
+
+
+def equal_passage(a: np.ndarray, b: np.ndarray, x: int, y: int, size: int) -> list[tuple[int, int, int, int, int]]:
+    """The passage around a match if it is an exact copy that holds the whole chain
+    and surely ends where the first words differ; else nothing."""
+    after, before = equal_run(a[x:], b[y:]), equal_run(a[:x][::-1], b[:y][::-1])
+    i, j, k, m = x - before, x + after, y - before, y + after
+    if after < size or go_on(a[:i], b[:k]) or go_on(a[j:], b[m:]):
+        return []
+    return [(i, j, k, m, j - i)]
+
+
 def passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
     """The alignment of two regions. Equal stretches at either end are taken as they
     are, so that long copies cost no more than they are long."""
     size = min(len(a), len(b))
-    differ = np.flatnonzero(a[:size] != b[:size])
-    head = int(differ[0]) if len(differ) else size
+    head = equal_run(a, b)
     if head == size:
         return [(0, size, 0, size, size)]
-    tail = np.flatnonzero(a[::-1][: size - head] != b[::-1][: size - head])
-    tail = int(tail[0]) if len(tail) else size - head
+    tail = equal_run(a[head:][::-1], b[head:][::-1])
     keep_a, keep_b = len(a) - tail, len(b) - tail
     if (keep_a - head) * (keep_b - head) > 4_000_000:  # halve very long regions; the parts are joined by their rows
         half_a, half_b = len(a) // 2, len(b) // 2
