@@ -14,9 +14,10 @@ the first ``n - need + 1`` of either, and k shared ones within the first
    far to lengthen its prefix, and so how many shared shingles to ask for, by the
    estimated cost of its candidates.
 4. In every list of sets with a common prefix shingle, all are compared with the
-   most typical one first. Only sets that are still in different groups are then
-   compared with each other, so a large group of near copies takes linearly many
-   comparisons, while no link between groups is lost.
+   most typical one first. Sets that are then still in different groups are compared
+   with each other, unless what is known of both rules a link out. A large group of
+   near copies thus takes few more comparisons than it has members, and no link
+   between groups is lost.
 """
 
 from __future__ import annotations
@@ -117,36 +118,44 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return lists.select("key", "n", "asks", "rare", F.explode("known.token").alias("token"))
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose sets are similar enough, compared in full."""
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add ``both``, the number of shared shingles, and ``total`` to pairs ``a``, ``b``."""
     a, b = (sets.select(F.col("key").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab")
-    both = F.size(F.array_intersect("a_tokens", "b_tokens"))
-    total = F.size("a_tokens") + F.size("b_tokens")
-    return pairs.join(a, "a").join(b, "b").where(both * (100 + percent) >= total * percent).select("a", "b")
+    both, total = F.size(F.array_intersect("a_tokens", "b_tokens")), F.size("a_tokens") + F.size("b_tokens")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", both.alias("both"), total.alias("total"))
 
 
 def near_copy_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets connected by similar pairs."""
-    entries = stored(prefixes(sets, percent), "similar-texts")
+    similar = F.col("both") * (100 + percent) >= F.col("total") * percent
     fits = (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent) & (F.col("key") != F.col("other"))
+    entries = stored(prefixes(sets, percent), "similar-texts")
     typical = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min(F.struct("rare", "key", "n")).alias("best"))
-    typical = stored(typical.where("sets > 1").select("token", F.col("best.key").alias("other"), F.col("best.n").alias("other_n")), "similar-texts")
-    first = entries.join(typical, "token").where(fits)
-    first = first.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct()
-    first = stored(similar(first, sets, percent), "similar-texts")
-
-    groups = connected(first)
-    entries = entries.join(groups.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
+    typical = typical.where("sets > 1").select("token", F.col("best.key").alias("other"), F.col("best.n").alias("other_n"))
+    typical = stored(typical, "similar-texts")
+    first = entries.join(typical, "token").where(fits).select(F.col("key").alias("a"), F.col("other").alias("b")).distinct()
+    first = stored(compared(first, sets), "similar-texts")
+    links = first.where(similar).select("a", "b")
+
+    groups = connected(links).withColumnRenamed("node", "key")
+    common = first.select(F.col("a").alias("key"), F.col("b").alias("other"), F.col("both").alias("common"))
+    entries = entries.join(typical.drop("other_n"), "token").join(groups, "key", "left").join(common, ["key", "other"], "left")
+    entries = entries.withColumn("root", F.coalesce("root", "key"))
+    entries = entries.withColumn("common", F.when(F.col("key") == F.col("other"), F.col("n")).otherwise(F.col("common")))
     entries = stored(entries, "similar-texts")
-    main = entries.join(typical, (entries.token == typical.token) & (entries.key == typical.other)).select(
-        entries.token, F.col("root").alias("main")
-    )
-    others = entries.join(main, "token").where("root != main").drop("main", "rare")
-    partner = entries.select("token", *[F.col(c).alias(f"other_{c}") for c in ("n", "asks", "root")], F.col("key").alias("other"))
-    met = others.join(partner, "token").where(fits & (F.col("root") != F.col("other_root")))
+    main = entries.where("key = other").select("token", F.col("root").alias("main"))
+    others = entries.join(main, "token").where("root != main").drop("main", "other")
+    partner = entries.drop("other").withColumnsRenamed({c: f"other_{c}" for c in ("n", "asks", "root", "rare", "common")})
+    partner = partner.withColumnRenamed("key", "other")
+    # Two sets differ at least in the shingles that no other set has, and in as many
+    # of the typical set's shingles as one has more of them than the other.
+    apart = F.col("rare") + F.col("other_rare") + F.coalesce(F.abs(F.col("common") - F.col("other_common")), F.lit(0))
+    near = apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+    met = others.join(partner, "token").where(fits & near & (F.col("root") != F.col("other_root")))
     met = met.select("token", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"), F.least("asks", "other_asks").alias("asks"))
     met = met.distinct().groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("asks").alias("asks"))
-    return first.union(similar(met.where("shared >= asks").select("a", "b"), sets, percent))
+    met = met.where("shared >= asks").select("a", "b")
+    return links.union(compared(met, sets).where(similar).select("a", "b"))
 
 
 def similar_groups(
