@@ -188,10 +188,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, found = [], []
+            known: dict[tuple, list] = {}  # copies of a document meet the same words again
             for i, r in enumerate(batch.to_pylist()):
-                own, source = (np.frombuffer(r[x], np.uint16) for x in ("a_words", "b_words"))
-                exact = equal_passage(own, source, r["a_at"], r["b_at"], r["size"] + SEED_WORDS)
-                for a, b, c, d, equal in exact or passages(own, source):
+                region = tuple(r[x] for x in ("a_words", "b_words", "a_at", "b_at", "size"))
+                if region not in known:
+                    known[region] = region_passages(*region)
+                for a, b, c, d, equal in known[region]:
                     if b - a >= LEAST_WORDS and equal >= LEAST_EQUAL * max(b - a, d - c):
                         owner.append(i)
                         found.append((r["a_from"] + a, r["a_from"] + b, r["b_from"] + c, r["b_from"] + d, equal))
@@ -202,6 +204,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return pairs.mapInArrow(align, schema).distinct()
 
 
+def region_passages(a_words: bytes, b_words: bytes, a_at: int, b_at: int, size: int) -> list[tuple[int, int, int, int, int]]:
+    """The passages of two regions whose chain of that size begins at a_at and b_at."""
+    own, source = (np.frombuffer(x, np.uint16) for x in (a_words, b_words))
+    return equal_passage(own, source, a_at, b_at, size + SEED_WORDS) or passages(own, source)
+
+
 def equal_run(a: np.ndarray, b: np.ndarray) -> int:
     """How many words two sequences have in common from their start."""
     size = min(len(a), len(b))
@@ -212,8 +220,8 @@ def equal_run(a: np.ndarray, b: np.ndarray) -> int:
 def go_on(a: np.ndarray, b: np.ndarray) -> bool:
     """Whether two sequences share two words in a row. Without them no alignment
     gains anything beyond a mismatch."""
-    pairs = [x[:-1].astype(np.uint32) << 16 | x[1:] for x in (a, b)]
-    return bool(np.isin(*pairs).any())
+    here, there = (x.tolist() for x in (a, b))
+    return not set(zip(here, here[1:])).isdisjoint(zip(there, there[1:]))
 
 
 def equal_passage(a: np.ndarray, b: np.ndarray, x: int, y: int, size: int) -> list[tuple[int, int, int, int, int]]:
