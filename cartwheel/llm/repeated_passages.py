@@ -13,11 +13,12 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cartwheel.llm.words import LETTERS_AND_DIGITS, Words, hashed_words
+from cartwheel.operators.skew import hot_keys, salted_join
 from cartwheel.session import stored
 
 SEED_WORDS = 8
@@ -27,6 +28,7 @@ MARGIN = 40  # words beyond a chain in which a passage may still go on
 LEAST_WORDS = 40
 LEAST_EQUAL = 0.8
 MISMATCH = -2
+BLOCK = 256  # words of either text aligned at once
 
 
 def seeds(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -99,28 +101,87 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def aligned(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int, int, int]:
-    """Best local alignment of two word sequences: their ranges and equal words."""
-    score = np.zeros(len(b) + 1)
-    steps = np.zeros((len(a) + 1, len(b) + 1), np.int8)
-    best, end = 0.0, (0, 0)
+def equal_run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences have in common from their start."""
+    size = min(len(a), len(b))
+    differ = np.flatnonzero(a[:size] != b[:size])
+    return int(differ[0]) if len(differ) else size
+
+
+def small_edit(a: np.ndarray, b: np.ndarray) -> tuple[int, int] | None:
+    """The fewest words to skip in either sequence before SEED_WORDS equal ones."""
+    here, there = (x[: 2 * SEED_WORDS].tobytes() for x in (a, b))  # two bytes a word
+    for skipped in range(1, SEED_WORDS + 1):
+        for i in range(skipped + 1):
+            j = skipped - i
+            words = here[2 * i : 2 * (i + SEED_WORDS)]
+            if len(words) == 2 * SEED_WORDS and words == there[2 * j : 2 * (j + SEED_WORDS)]:
+                return i, j
+    return None
+
+
+def go_on(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sequences share two words in a row. Without them no alignment
+    gains anything beyond a mismatch."""
+    here, there = (x.tolist() for x in (a, b))
+    return not set(zip(here, here[1:])).isdisjoint(zip(there, there[1:]))
+
+
+def aligned(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """Best alignment from the start of two sequences: its ends and equal words."""
     drop = np.arange(len(b) + 1)
+    score = -drop.astype(float)
+    steps = np.full((len(a) + 1, len(b) + 1), 3, np.int8)
+    best, end = 0.0, (0, 0)
     for i, word in enumerate(a, 1):
-        across = np.concatenate([[0], score[:-1] + np.where(b == word, 1, MISMATCH)])
+        across = np.concatenate([[-np.inf], score[:-1] + np.where(b == word, 1, MISMATCH)])
         down = score - 1
-        now = np.maximum(np.maximum(across, down), 0)
-        run = np.maximum.accumulate(now + drop) - drop  # skipping words of b
-        steps[i] = np.where(run <= 0, 0, np.where(run > now, 3, np.where(across >= down, 1, 2)))
-        score = run
-        if score.max() > best:
-            best, end = score.max(), (i, int(score.argmax()))
-    i, j = end
-    equal = 0
-    while steps[i, j]:
+        now = np.maximum(across, down)
+        score = np.maximum.accumulate(now + drop) - drop  # skipping words of b
+        steps[i] = np.where(score > now, 3, np.where(across >= down, 1, 2))
+        top = score.max()
+        if top > best:
+            best, end = top, (i, int(score.argmax()))
+        elif top < best - MARGIN:
+            break
+    (i, j), equal = end, 0
+    while i or j:
         step = steps[i, j]
         equal += int(step == 1 and a[i - 1] == b[j - 1])
         i, j = i - (step != 3), j - (step != 2)
-    return i, end[0], j, end[1], equal
+    return *end, equal
+
+
+def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+    """How far two sequences stay alike from their start, and their equal words.
+
+    Equal stretches and small edits are walked through; only where those end is a
+    block of either sequence aligned, so time and memory stay linear in the length.
+    """
+    i = j = equal = 0
+    while True:
+        run = equal_run(a[i:], b[j:])
+        i, j, equal = i + run, j + run, equal + run
+        rest = a[i : i + BLOCK], b[j : j + BLOCK]
+        if edit := small_edit(*rest):
+            i, j = i + edit[0], j + edit[1]
+            continue
+        x, y, more = aligned(*rest) if go_on(*rest) else (0, 0, 0)
+        if not more:
+            return i, j, equal
+        i, j, equal = i + x, j + y, equal + more
+
+
+def region_passages(a_words: bytes, b_words: bytes, a0: int, b0: int, a1: int, b1: int) -> list[tuple[int, int, int, int, int]]:
+    """Ranges and equal words of the passages around the first and the last match of
+    a chain; one passage if the first reaches the last."""
+    own, source = (np.frombuffer(x, np.uint16) for x in (a_words, b_words))
+    out: list[tuple[int, int, int, int, int]] = []
+    for x, y in ((a0, b0), (a1, b1)):
+        if not out or out[0][1] < x + SEED_WORDS:
+            before, after = extension(own[:x][::-1], source[:y][::-1]), extension(own[x:], source[y:])
+            out.append((x - before[0], x + after[0], y - before[1], y + after[1], before[2] + after[2]))
+    return out
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -169,18 +230,18 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     linked = matches.mapInArrow(chain, f"id {kind}, source_id {kind}, a0 int, b0 int, a1 int, b1 int")
     linked = stored(linked, "repeated-passages")
 
-    def part(start: str, end: str):  # two bytes a word
+    def part(words: str, start: str, end: str) -> list[Column]:
+        """The words around a chain, where they begin, and the chain's ends in them."""
         begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        return begin, F.substring(F.col("words"), 2 * begin + 1, 2 * (F.col(end) + SEED_WORDS + MARGIN - begin))
+        own = F.substring(words, 2 * begin + 1, 2 * (F.col(end) + SEED_WORDS + MARGIN - begin))  # two bytes a word
+        side = start[0]
+        return [own.alias(f"{side}_words"), begin.alias(f"{side}_from"), (F.col(start) - begin).alias(start), (F.col(end) - begin).alias(end)]
 
     words = texts.select("id", "words").dropDuplicates(["id"])
-    a_from, a_words = part("a0", "a1")
-    b_from, b_words = part("b0", "b1")
-    pairs = linked.join(words, "id").select(
-        "id", "source_id", "b0", "b1", (F.col("a0") - a_from).alias("a_at"), (F.col("a1") - F.col("a0")).alias("size"), a_from.alias("a_from"), a_words.alias("a_words")
-    )
-    pairs = pairs.join(words.withColumnRenamed("id", "source_id"), "source_id")
-    pairs = pairs.select("id", "source_id", "a_from", "a_words", "a_at", "size", (F.col("b0") - b_from).alias("b_at"), b_from.alias("b_from"), b_words.alias("b_words"))
+    pairs = linked.join(words, "id").select("id", "source_id", "b0", "b1", *part("words", "a0", "a1"))
+    sources = words.select(F.col("id").alias("_source"), "words")
+    pairs = salted_join(pairs, sources, "source_id", dim_key="_source", hot=hot_keys(linked, "source_id"))
+    pairs = pairs.select("id", "source_id", "a_words", "a_from", "a0", "a1", *part("words", "b0", "b1"))
     names = [id_col, "source_id", "start_word", "end_word", "source_start", "source_end", "equal_words"]
     id_kind = rows.schema["id"].dataType
     schema = T.StructType([T.StructField(n, id_kind if i < 2 else T.IntegerType()) for i, n in enumerate(names)])
@@ -190,7 +251,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             owner, found = [], []
             known: dict[tuple, list] = {}  # copies of a document meet the same words again
             for i, r in enumerate(batch.to_pylist()):
-                region = tuple(r[x] for x in ("a_words", "b_words", "a_at", "b_at", "size"))
+                region = tuple(r[x] for x in ("a_words", "b_words", "a0", "b0", "a1", "b1"))
                 if region not in known:
                     known[region] = region_passages(*region)
                 for a, b, c, d, equal in known[region]:
@@ -202,57 +263,3 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             yield pa.RecordBatch.from_arrays([*ids, *ends], names=names)
 
     return pairs.mapInArrow(align, schema).distinct()
-
-
-def region_passages(a_words: bytes, b_words: bytes, a_at: int, b_at: int, size: int) -> list[tuple[int, int, int, int, int]]:
-    """The passages of two regions whose chain of that size begins at a_at and b_at."""
-    own, source = (np.frombuffer(x, np.uint16) for x in (a_words, b_words))
-    return equal_passage(own, source, a_at, b_at, size + SEED_WORDS) or passages(own, source)
-
-
-def equal_run(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words two sequences have in common from their start."""
-    size = min(len(a), len(b))
-    differ = np.flatnonzero(a[:size] != b[:size])
-    return int(differ[0]) if len(differ) else size
-
-
-def go_on(a: np.ndarray, b: np.ndarray) -> bool:
-    """Whether two sequences share two words in a row. Without them no alignment
-    gains anything beyond a mismatch."""
-    here, there = (x.tolist() for x in (a, b))
-    return not set(zip(here, here[1:])).isdisjoint(zip(there, there[1:]))
-
-
-def equal_passage(a: np.ndarray, b: np.ndarray, x: int, y: int, size: int) -> list[tuple[int, int, int, int, int]]:
-    """The passage around a match if it is an exact copy that holds the whole chain
-    and surely ends where the first words differ; else nothing."""
-    after, before = equal_run(a[x:], b[y:]), equal_run(a[:x][::-1], b[:y][::-1])
-    i, j, k, m = x - before, x + after, y - before, y + after
-    if after < size or go_on(a[:i], b[:k]) or go_on(a[j:], b[m:]):
-        return []
-    return [(i, j, k, m, j - i)]
-
-
-def passages(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int, int, int]]:
-    """The alignment of two regions. Equal stretches at either end are taken as they
-    are, so that long copies cost no more than they are long."""
-    size = min(len(a), len(b))
-    head = equal_run(a, b)
-    if head == size:
-        return [(0, size, 0, size, size)]
-    tail = equal_run(a[head:][::-1], b[head:][::-1])
-    keep_a, keep_b = len(a) - tail, len(b) - tail
-    if (keep_a - head) * (keep_b - head) > 4_000_000:  # halve very long regions; the parts are joined by their rows
-        half_a, half_b = len(a) // 2, len(b) // 2
-        left, right = passages(a[:half_a], b[:half_b]), passages(a[half_a:], b[half_b:])
-        return left + [(x + half_a, y + half_a, z + half_b, w + half_b, e) for x, y, z, w, e in right]
-    near = 64  # equal words kept in the alignment, so that it can go through them
-    cut, back = max(head - near, 0), max(tail - near, 0)
-    i, j, k, m, equal = aligned(a[cut : len(a) - back], b[cut : len(b) - back])
-    i, j, k, m = i + cut, j + cut, k + cut, m + cut
-    if cut and i == cut and k == cut:
-        i, k, equal = 0, 0, equal + cut
-    if back and j == len(a) - back and m == len(b) - back:
-        j, m, equal = len(a), len(b), equal + back
-    return [(i, j, k, m, equal)]
