@@ -85,7 +85,7 @@ def foreign_keys(raw: dict[str, DataFrame]) -> DataFrame:
     for fk in FOREIGN_KEYS:
         child, parent = raw[fk.child], raw[fk.parent]
         refs = child.filter(P.is_present(fk.column)).select(F.col(fk.column).alias("_ref"))
-        parents = parent.select(F.col(fk.parent_column).alias("_ref"))
+        parents = parent.select(F.col(fk.parent_column).alias("_ref")).distinct()
         dangling = refs.distinct().join(parents, "_ref", "left_anti")
         rows = salted_join(child, dangling, fk.column, "left_semi", dim_key="_ref")
         frames.append(_violations(rows, fk.child, "foreign_key", F.lit(fk.column), F.col(SPECS[fk.child].key), F.col(fk.column)))

@@ -5,8 +5,8 @@ rows, so there are at most ``1 / HOT_FRACTION`` hot keys: that bound is what
 makes broadcasting the hot-key list safe at any data size. Rows of hot keys
 on the fact side are spread over ``SALT_BUCKETS`` salts by a hash of the row
 (deterministic, so a recomputed task gives the same rows); the matching
-dimension rows are copied once per salt. Every other key keeps salt 0 and
-joins as usual. The hot keys are found by an exact per-key count, combined
+dimension rows are copied once per salt. Rows without a key match nothing and
+are spread the same way. Every other key keeps salt 0 and joins as usual. The hot keys are found by an exact per-key count, combined
 map-side, so no row is sampled or dropped.
 """
 
@@ -49,7 +49,7 @@ def salted_join(
     row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
     f = (
         fact.join(hot, fact[key] == hot["_hot_key"], "left")
-        .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
+        .withColumn("_salt", F.when(F.col("_hot") | fact[key].isNull(), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)).cast("int"))
         .drop("_hot", "_hot_key")
     )
     copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))

@@ -19,7 +19,7 @@ from cartwheel.operators.typed import typed
 from cartwheel.plans import publish as PUB
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import ALL_TABLES, SHOP_TABLES, SPECS, VIOLATION_COLUMNS
-from cartwheel.session import checkpointed, new_output_dir, stable_dir
+from cartwheel.session import checkpointed, new_output_dir, stable_dir, stored
 from cartwheel.sources import files
 from cartwheel.sources.tables import POS, bind_columns, require_tables
 
@@ -240,6 +240,7 @@ def cascade_delete_tables(shop: Shop) -> dict[str, DataFrame]:
     hot_item_orders = hot_keys(shop.raw("order_items"), "order_id")
     hot_payment_orders = hot_keys(shop.raw("payments"), "order_id")
     deleted_orders = salted_join(shop.orders, deleted_users, "user_id", "left_semi", hot=hot_users).select("order_id")
+    deleted_orders = stored(deleted_orders, "deleted-orders")  # read by two tables
     return {
         "users": shop.users.join(deleted_users, "user_id", "left_anti"),
         "products": shop.products,
@@ -314,11 +315,20 @@ def default_statement() -> str:
     return (Path(__file__).parent / "sql" / DEFAULT_STATEMENT_FILE).read_text(encoding="utf-8")
 
 
-def sql_query(spark: SparkSession, root: str, statement: str | None = None, out_dir: str | None = None) -> DataFrame:
+def sql_query(
+    spark: SparkSession,
+    root: str,
+    statement: str | None = None,
+    out_dir: str | None = None,
+    statement_file: str | None = None,
+) -> DataFrame:
     """Run one SQL statement over the typed current tables (registered as
     temp views under their names) and export the result as CSV and JSON.
-    Without a statement, runs the cohort lifetime value query."""
+    The statement is given as text or as a file that Spark can read. Without
+    either, runs the cohort lifetime value query."""
     out_dir = out_dir or new_output_dir(spark, "sql_query")
+    if statement_file:
+        statement = spark.read.text(statement_file, wholetext=True).first()["value"].strip().rstrip(";")
     current_views(spark, root)
     result = checkpointed(spark.sql(statement or default_statement()))
     files.write_csv(result, f"{out_dir}/csv")

@@ -114,3 +114,10 @@ def test_sql_query_runs_any_statement(spark, scratch):
     from cartwheel.plans import reporting
 
     assert sorted(map(tuple, clv.collect()), key=str) == sorted(map(tuple, reporting.cohort_clv_result(spark, root).collect()), key=str)
+
+
+def test_sql_query_reads_a_statement_file(spark, scratch, tmp_path):
+    file = tmp_path / "users.sql"
+    file.write_text("SELECT count(*) AS n\nFROM users;\n")
+    df = loading.sql_query(spark, data_dir("sf0.001"), out_dir=f"{scratch}/file", statement_file=str(file))
+    assert df.first().n == loading.typed_users(spark, data_dir("sf0.001")).count()
