@@ -45,7 +45,7 @@ def test_repeated_lines(spark):
 
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    texts = [None, "", "  two  spaces \n\n here ", "ends with space ", *(prose(RNG.choice([3, 50, 900])) for _ in range(40))]
+    texts = [None, "", "  two  spaces \n\n here ", "ends with space ", "one <|endoftext|> two<|endoftext|><|endoftext|>", *(prose(RNG.choice([3, 50, 900])) for _ in range(40))]
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS)
     pieces = pack_documents(docs, path, with_ids=True).toPandas()
     tokenizer = Tokenizer.from_file(path)
