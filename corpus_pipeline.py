@@ -45,7 +45,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """Pieces of training sequences with their token ids: the result of the pipeline."""
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [

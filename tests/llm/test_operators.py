@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from cartwheel.llm.decontamination import find_passages, remove_passages
 from cartwheel.llm.nearest import nearest
 from cartwheel.llm.packing import pack_documents
@@ -55,6 +56,14 @@ def test_packing_round_trip(spark):
         assert [0, *own["length"].cumsum()][:-1] == own["offset"].tolist() and own["length"].sum() <= 2048
 
 
+def test_pipeline_result_holds_the_tokens(spark):
+    texts = [prose(20), prose(3000)]
+    pieces = corpus_pipeline.pack(spark, spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], DOCS), "").toPandas()
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    for doc, own in pieces.sort_values("piece").groupby("doc_id"):
+        assert tokenizer.decode([i for ids in own["ids"] for i in ids][:-1]) == texts[doc]
+
+
 def test_shards(spark):
     assert smallest_capacity_cuts([5, 1, 1, 1, 4], 3) == [1, 4, 5]
     rows = [(i, t, 0) for i, t in enumerate(["same"] * 40 + [None, "", "ä"] + [prose(5) for _ in range(300)])]
