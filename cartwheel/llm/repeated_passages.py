@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +24,7 @@ from cartwheel.session import stored
 SEED_WORDS = 8
 SEED_WINDOW = 20  # a run of 27 equal words always holds a common seed
 GAP_COST = 0.2  # of a word skipped in either text between two matches
-MARGIN = 40  # words beyond a chain in which a passage may still go on
+MARGIN = 40  # score lost at which an alignment ends
 LEAST_WORDS = 40
 LEAST_EQUAL = 0.8
 MISMATCH = -2
@@ -68,8 +68,8 @@ class PrefixBest:
         return found
 
 
-def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
-    """First and last match (here, there) of the best chains of ordered matches.
+def chains(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """The best chains of ordered matches (here, there).
 
     A match may follow another that lies before it in both texts; what it gains is
     its words less the cost of the words skipped. Since that cost is a sum over both
@@ -92,12 +92,12 @@ def chains(matches: list[tuple[int, int]]) -> list[tuple[int, int, int, int]]:
     for i in sorted(range(len(matches)), key=lambda i: -score[i]):
         if i in followed:
             continue
-        at = i
-        while before[at] >= 0 and before[at] not in followed:
+        at, chain = i, []
+        while at >= 0 and at not in followed:
             followed.add(at)
+            chain.append(matches[at])
             at = before[at]
-        followed.add(at)
-        out.append((*matches[at], *matches[i]))
+        out.append(chain[::-1])
     return out
 
 
@@ -172,15 +172,26 @@ def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         i, j, equal = i + x, j + y, equal + more
 
 
-def region_passages(a_words: bytes, b_words: bytes, a0: int, b0: int, a1: int, b1: int) -> list[tuple[int, int, int, int, int]]:
-    """Ranges and equal words of the passages around the first and the last match of
-    a chain; one passage if the first reaches the last."""
+def region_passages(a_words: bytes, b_words: bytes, a: tuple[int, ...], b: tuple[int, ...]) -> list[tuple[int, int, int, int, int]]:
+    """Ranges and equal words of all passages around the matches of a chain.
+
+    Only matches beyond the last passage found are extended. One that reaches back
+    over that whole passage takes its place.
+    """
     own, source = (np.frombuffer(x, np.uint16) for x in (a_words, b_words))
     out: list[tuple[int, int, int, int, int]] = []
-    for x, y in ((a0, b0), (a1, b1)):
-        if not out or out[0][1] < x + SEED_WORDS:
-            before, after = extension(own[:x][::-1], source[:y][::-1]), extension(own[x:], source[y:])
-            out.append((x - before[0], x + after[0], y - before[1], y + after[1], before[2] + after[2]))
+    last = (0, 0, 0, 0, 0)
+    for x, y in zip(a, b, strict=True):
+        if x + SEED_WORDS <= last[1]:
+            continue
+        before = extension(own[last[0] : x][::-1], source[last[2] : y][::-1])
+        after = extension(own[x:], source[y:])
+        new = (x - before[0], x + after[0], y - before[1], y + after[1], before[2] + after[2])
+        if new[1] - new[0] >= LEAST_WORDS and new[4] >= LEAST_EQUAL * max(new[1] - new[0], new[3] - new[2]):
+            if out and new[0] <= out[-1][0]:
+                out.pop()
+            out.append(new)
+        last = new
     return out
 
 
@@ -222,26 +233,19 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for i, own in enumerate(batch.column(2).to_pylist()):
                 for c in chains([(m["at"], m["source_at"]) for m in own]):
                     owner.append(i)
-                    found.append(c)
+                    found.append(tuple(zip(*c, strict=True)))
             ids = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
-            ends = [pa.array(c, pa.int32()) for c in (zip(*found, strict=True) if found else [[]] * 4)]
-            yield pa.RecordBatch.from_arrays([*ids, *ends], names=["id", "source_id", "a0", "b0", "a1", "b1"])
+            places = [pa.array([f[side] for f in found], pa.list_(pa.int32())) for side in (0, 1)]
+            yield pa.RecordBatch.from_arrays([*ids, *places], names=["id", "source_id", "a", "b"])
 
-    linked = matches.mapInArrow(chain, f"id {kind}, source_id {kind}, a0 int, b0 int, a1 int, b1 int")
+    linked = matches.mapInArrow(chain, f"id {kind}, source_id {kind}, a array<int>, b array<int>")
     linked = stored(linked, "repeated-passages")
 
-    def part(words: str, start: str, end: str) -> list[Column]:
-        """The words around a chain, where they begin, and the chain's ends in them."""
-        begin = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        own = F.substring(words, 2 * begin + 1, 2 * (F.col(end) + SEED_WORDS + MARGIN - begin))  # two bytes a word
-        side = start[0]
-        return [own.alias(f"{side}_words"), begin.alias(f"{side}_from"), (F.col(start) - begin).alias(start), (F.col(end) - begin).alias(end)]
-
     words = texts.select("id", "words").dropDuplicates(["id"])
-    pairs = linked.join(words, "id").select("id", "source_id", "b0", "b1", *part("words", "a0", "a1"))
-    sources = words.select(F.col("id").alias("_source"), "words")
+    pairs = linked.join(words.withColumnRenamed("words", "a_words"), "id")
+    sources = words.select(F.col("id").alias("_source"), F.col("words").alias("b_words"))
     pairs = salted_join(pairs, sources, "source_id", dim_key="_source", hot=hot_keys(linked, "source_id"))
-    pairs = pairs.select("id", "source_id", "a_words", "a_from", "a0", "a1", *part("words", "b0", "b1"))
+    pairs = pairs.select("id", "source_id", "a_words", "b_words", "a", "b")
     names = [id_col, "source_id", "start_word", "end_word", "source_start", "source_end", "equal_words"]
     id_kind = rows.schema["id"].dataType
     schema = T.StructType([T.StructField(n, id_kind if i < 2 else T.IntegerType()) for i, n in enumerate(names)])
@@ -251,13 +255,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             owner, found = [], []
             known: dict[tuple, list] = {}  # copies of a document meet the same words again
             for i, r in enumerate(batch.to_pylist()):
-                region = tuple(r[x] for x in ("a_words", "b_words", "a0", "b0", "a1", "b1"))
+                region = r["a_words"], r["b_words"], tuple(r["a"]), tuple(r["b"])
                 if region not in known:
                     known[region] = region_passages(*region)
-                for a, b, c, d, equal in known[region]:
-                    if b - a >= LEAST_WORDS and equal >= LEAST_EQUAL * max(b - a, d - c):
-                        owner.append(i)
-                        found.append((r["a_from"] + a, r["a_from"] + b, r["b_from"] + c, r["b_from"] + d, equal))
+                owner += [i] * len(known[region])
+                found += known[region]
             ids = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
             ends = [pa.array(c, pa.int32()) for c in (zip(*found, strict=True) if found else [[]] * 5)]
             yield pa.RecordBatch.from_arrays([*ids, *ends], names=names)

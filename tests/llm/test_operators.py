@@ -36,6 +36,13 @@ def test_passages_with_edits_are_found(spark):
     assert repeated_passages(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_all_passages_of_a_pair_are_found(spark):
+    shared = [prose(100) for _ in range(4)]
+    rows = [(i, "".join(f"{p} {prose(40)} " for p in shared), 0) for i in (1, 2)]
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.start_word, r.end_word) for r in found) == [(0, 100), (140, 240), (280, 380), (420, 520)]
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "a\nb\nc\nd"), (4, "b\nc"), (5, None), (6, ""), (7, "\n\n\n"), (1, "a\nb\nc\nd")]
     got = without_repeated_lines(spark.createDataFrame([(*r, 0) for r in rows], DOCS)).collect()
