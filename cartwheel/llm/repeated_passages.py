@@ -2,7 +2,9 @@
 
 A few word k-mers of each text (the smallest hash of every window) serve as seeds.
 Each seed is joined to the first document that has it, which links a passage found
-in many documents to one of them and never pairs the others. The matches of two
+in many documents to one of them and never pairs the others. So is each pair of close
+seeds, as the parts of a passage may occur earlier in other documents than the whole.
+The matches of two
 documents are chained in order, weighing their gaps, and the words of each chain are
 aligned to find where the passage really begins and ends.
 """
@@ -17,12 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.llm.words import LETTERS_AND_DIGITS, Words, hashed_words
+from cartwheel.llm.words import BASE, LETTERS_AND_DIGITS, Words, hashed_words, mixed
 from cartwheel.operators.skew import hot_keys, salted_join
 from cartwheel.session import stored
 
 SEED_WORDS = 8
 SEED_WINDOW = 20  # a run of 27 equal words always holds a common seed
+PAIRED = 3  # seeds after each one that it is paired with; they span about LEAST_WORDS words
 GAP_COST = 0.2  # of a word skipped in either text between two matches
 MARGIN = 40  # score lost at which an alignment ends
 LEAST_WORDS = 40
@@ -48,6 +51,19 @@ def seeds(w: Words) -> tuple[np.ndarray, np.ndarray]:
     return at[chosen], grams[chosen]
 
 
+def with_pairs(w: Words, at: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Add a seed for every pair of close ones, at the first of them. What lies
+    between them doesn't count, so it may have been edited."""
+    places, found = [at], [grams]
+    for n in range(1, PAIRED + 1):
+        same = w.row[at[:-n]] == w.row[at[n:]]
+        places.append(at[:-n][same])
+        found.append(mixed(grams[:-n] * BASE + grams[n:])[same])
+    places = np.concatenate(places)
+    order = np.argsort(places, kind="stable")
+    return places[order], np.concatenate(found)[order]
+
+
 class PrefixBest:
     """Fenwick tree: the best (score, match) among positions up to a given one."""
 
@@ -210,7 +226,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in hashed_words(batch.column(1), LETTERS_AND_DIGITS):
-                at, grams = seeds(w)
+                at, grams = with_pairs(w, *seeds(w))
                 first = np.searchsorted(w.row, np.arange(w.rows + 1))
                 ends = np.searchsorted(w.row[at], np.arange(w.rows + 1)).astype(np.int32)
                 found = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array((at - first[w.row[at]]).astype(np.int32))], ["seed", "at"])

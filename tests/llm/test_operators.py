@@ -43,6 +43,16 @@ def test_all_passages_of_a_pair_are_found(spark):
     assert sorted((r.start_word, r.end_word) for r in found) == [(0, 100), (140, 240), (280, 380), (420, 520)]
 
 
+def test_whole_passage_is_found_though_its_parts_occur_earlier(spark):
+    rows = []
+    for _ in range(20):
+        words = prose(70).split()
+        for part in (words[:38], words[32:], words, words):
+            rows.append((len(rows), f"{prose(30)} {' '.join(part)} {prose(30)}", 0))
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert {(r.doc_id, r.source_id) for r in found if r.end_word - r.start_word >= 70} == {(i + 3, i + 2) for i in range(0, 80, 4)}
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "a\nb\nc\nd"), (4, "b\nc"), (5, None), (6, ""), (7, "\n\n\n"), (1, "a\nb\nc\nd")]
     got = without_repeated_lines(spark.createDataFrame([(*r, 0) for r in rows], DOCS)).collect()
