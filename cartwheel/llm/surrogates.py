@@ -2,9 +2,10 @@
 
 Numbers, addresses and keys are replaced by a keyed permutation of all values of
 the same format. The same value thus gets the same surrogate in every document,
-and different values get different ones, with nothing to look up. Names come from
-lists by gender and script; within a document, a name that is already in use there
-is passed over.
+and different values get different ones, with nothing to look up. So do the parts of
+names, which are spelled in syllables of their script with an ending by gender. People
+are recognised by a title; every other mention of them in the document, whole or in
+part, is then replaced alike.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +29,9 @@ ALPHABETS = [
     "абвгдежзийклмнопрстуфхцчшщъыьэюя",
     "αβγδεζηθικλμνξοπρστυφχψω",
 ]
+NAME_PART = r"[^\W\d_]+(?:['’-](?!s\b)[^\W\d_]+)*"
+BETWEEN = r"(?:(?<=[\s.][^\W\d_a-z])\.\ ?|\ )"  # a space, or the full stop of an initial
+PARTICLES = "von|van|der|den|de|del|della|du|da|di|dos|la|ter|bin|al"
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})
     |(?P<secret>(?<=["'=:\s])(?=[A-Za-z_+/-]*\d)(?=[\d_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{20,}(?![\w+/-]))
@@ -34,21 +39,20 @@ PATTERN = re.compile(
     |(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d))
     |(?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))
     |(?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
-    |(?<!\w)(?P<title>Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа)\.?\ (?P<name>[^\W\d_]+(?:\ (?=[^\W\d_a-z])[^\W\d_]+)?)""",
+    |(?<!\w)(?P<title>Mr|Mrs|Ms|Miss|Herr|Frau|Monsieur|Madame|Mme|Señor|Señora|Господин|Госпожа)\.?\ (?P<name>NAME_PART(?:BETWEEN(?:(?:PARTICLES)\ ){0,2}(?=[^\W\d_a-zß-öø-ÿа-яё])NAME_PART){0,4})""".replace("NAME_PART", NAME_PART).replace("PARTICLES", PARTICLES).replace("BETWEEN", BETWEEN),
     re.VERBOSE,
 )
 LIKELY = re.compile(r"[\d@]|Mr|Ms|Miss|Herr|Frau|Mons|Mad|Mme|Señor|Госп")
 FEMALE_TITLES = {"Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Госпожа"}
-# Invented people: given names by script and gender, and family names by script.
-GIVEN = {
-    ("latin", True): ["Alba", "Clara", "Edith", "Greta", "Ines", "Julia", "Laura", "Marta", "Nora", "Rosa", "Sylvie", "Vera"],
-    ("latin", False): ["Anton", "Bruno", "Carlos", "David", "Emil", "Felix", "Hugo", "Jonas", "Louis", "Martin", "Oscar", "Paul"],
-    ("cyrillic", True): ["Анна", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"],
-    ("cyrillic", False): ["Антон", "Борис", "Виктор", "Иван", "Лев", "Максим", "Олег", "Павел"],
-}
-FAMILY = {
-    "latin": ["Adler", "Bauer", "Castro", "Dubois", "Evans", "Fontaine", "Garner", "Hansen", "Keller", "Lopez", "Moreau", "Norris", "Ortega", "Parker", "Romero", "Weber"],
-    "cyrillic": ["Белый", "Громов", "Зимин", "Котов", "Левин", "Орлов", "Титов", "Шилов"],
+# By script: the letters of names, the syllables of invented ones, and the endings
+# that tell apart family names, men's names and names in other letters.
+SCRIPTS = {
+    "latin": (
+        "abcdefghijklmnopqrstuvwxyz" + ALPHABETS[3] + "'’-",
+        [a + b for a in "b d f g h k l m n p r s t v w z bl br dr fl fr gl gr kl kr pl pr sl st tr".split() for b in "a e i o u ai au ei ia ou".split()],
+        ("r", "n", "s"),
+    ),
+    "cyrillic": (ALPHABETS[4] + "ё'’-", [a + b for a in "бвгджзклмнпрстфхцчш" for b in "аеиоуыюя"], ("в", "н", "с")),
 }
 
 
@@ -111,39 +115,75 @@ KINDS: dict[str, Callable[[str, bytes], str]] = {
 }
 
 
-def person(name: str, female: bool, key: bytes, taken: set[str]) -> str:
-    """An invented name with as many parts; the next one if it is taken."""
-    script = "cyrillic" if re.search("[А-я]", name) else "latin"
-    given, family = GIVEN[script, female], FAMILY[script]
-    whole = " " in name
-    choices = [f"{g} {f}" for g in given for f in family] if whole else family
-    start = int.from_bytes(hashlib.blake2b(name.encode(), key=key, digest_size=8).digest())
-    for i in range(len(choices)):
-        if (choice := choices[(start + i) % len(choices)]) not in taken:
-            return choice
-    return same_format(name, key)
+@lru_cache(100_000)
+def invented(part: str, role: str, key: bytes) -> str:
+    """An invented part of a name. ``role`` is family, man or woman. Different parts
+    of a role get different ones."""
+    letters, syllables, (family, man, other) = SCRIPTS["cyrillic" if re.search("[А-яЁё]", part) else "latin"]
+    word, ending = part.lower(), {"family": family, "man": man, "woman": ""}[role]
+    if set(word) <= set(letters):
+        digits, base = [letters.index(c) + 1 for c in word], len(letters) + 1
+    else:
+        digits, base, ending = [b + 1 for b in word.encode()], 257, ending + other
+    number, size = 0, len(syllables)
+    for digit in digits:
+        number = number * base + digit
+    while size < base ** len(digits):
+        size *= len(syllables)
+    number, out = permuted(number, size, key), ending
+    while size > 1:
+        number, at = divmod(number, len(syllables))
+        out, size = syllables[at] + out, size // len(syllables)
+    return out
+
+
+def name_parts(name: str) -> list[str]:
+    return [x for x in re.findall(NAME_PART, name) if x not in PARTICLES.split("|")] or [name]
+
+
+def people(named: list[tuple[str, bool]], key: bytes) -> dict[str, str]:
+    """Invented parts for the parts of all names of a document, given with whether
+    they are a woman's. Longer names tell which parts are family names."""
+    found: dict[str, str] = {}
+    for name, female in sorted(named, key=lambda n: -len(name_parts(n[0]))):
+        *given, family = name_parts(name)
+        for part, role in [*((g, "woman" if female else "man") for g in given), (family, "family")]:
+            new = found.get(part.upper()) or invented(part, role, key).upper()
+            found.setdefault(part.upper(), new)
+            if not part.isupper() or len(part) == 1:
+                found[part] = found[part.capitalize()] = new.capitalize()
+    return found
+
+
+def mentions(parts: dict[str, str]) -> re.Pattern:
+    """One or more parts of names in a row. An initial alone is none."""
+    every = sorted(map(re.escape, parts), key=len, reverse=True)
+    alone = [re.escape(p) for p in sorted(parts, key=len, reverse=True) if len(p) > 1 and p[0].isupper()]
+    more = rf"(?:{BETWEEN}(?:(?:{PARTICLES})\ ){{0,2}}(?:{'|'.join(every)})(?!\w))*"
+    initials = "|".join(p for p in parts if len(p) == 1) or r"(?!)"
+    return re.compile(rf"(?<!\w)(?:(?:{initials})(?:\.\ ?|\ ))*(?:{'|'.join(alone)})(?!\w){more}" if alone else r"(?!)")
 
 
 def replaced(text: str, key: bytes) -> tuple[str, list[dict]]:
     """The text with surrogates, and the kind and place of each in the new text."""
     if not LIKELY.search(text):
         return text, []
-    parts, found, people, last, length = [], [], {}, 0, 0
     matches = list(PATTERN.finditer(text))
-    taken = {m["name"] for m in matches if m["name"]}
-    for m in matches:
-        kind = "name" if m["name"] else m.lastgroup
-        if kind == "name":
-            if m["name"] not in people:
-                people[m["name"]] = person(m["name"], m["title"] in FEMALE_TITLES, key, taken)
-                taken.add(people[m["name"]])
-            new = people[m["name"]]
-        else:
-            new = KINDS[kind](m[kind], key)
-        before = text[last : m.start(kind)]
+    places = [(m.start(k), m.end(k), k) for m in matches for k in ["name" if m["name"] else m.lastgroup]]
+    names = people([(m["name"], m["title"] in FEMALE_TITLES) for m in matches if m["name"]], key)
+    if names:
+        gaps = zip([0, *(end for _, end, _ in places)], [*(start for start, _, _ in places), len(text)], strict=True)
+        mention = mentions(names)
+        places += [(*m.span(), "name") for a, b in gaps for m in mention.finditer(text, a, b)]
+        places.sort()
+    parts, found, last, length = [], [], 0, 0
+    for start, end, kind in places:
+        old = text[start:end]
+        new = re.sub(NAME_PART, lambda m: names.get(m[0], m[0]), old) if kind == "name" else KINDS[kind](old, key)
+        before = text[last:start]
         found.append({"kind": kind, "start": length + len(before), "end": length + len(before) + len(new)})
         parts += [before, new]
-        length, last = found[-1]["end"], m.end(kind)
+        length, last = found[-1]["end"], end
     return "".join([*parts, text[last:]]), found
 
 

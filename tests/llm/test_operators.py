@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -149,6 +150,18 @@ def test_surrogates_keep_kind_and_identity():
     assert len(many) == 300
 
 
+def test_every_mention_of_a_person_is_replaced_alike():
+    # The people are invented.
+    text = "Ada Stone came. Mrs Ada Stone called. STONE said: Mr John Paul Smith, Mr Smith and Smith's dog. A stone, Mr Ludwig van Dorn. Mr J. R. Falk."
+    new, found = replaced(text, b"k" * 32)
+    assert not {"Ada", "Stone", "STONE", "John", "Paul", "Smith", "Ludwig", "Dorn", "Falk"} & set(re.findall(r"\w+", new)) and "A stone" in new
+    names = [new[f["start"] : f["end"]] for f in found]
+    assert names[0] == names[1] and names[2] == names[1].split()[1].upper()
+    assert names[3].split()[2] == names[4] == names[5] and " van " in names[6]
+    many = {replaced(f"Mr {a}{b}{c}", b"k" * 32)[0] for a in "ABCDEFGHIJ" for b in "abcdefghijklmnop" for c in "abcdefghijklmnopqrst"}
+    assert len(many) == 3200
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_toxicity(spark, labelled):
     # Insults are made-up words; every fifth document holds one.
