@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.llm.decontamination import find_passages
@@ -17,6 +17,7 @@ from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.piece_counts import piece_counts
 from cartwheel.llm.repeated_lines import without_repeated_lines
 from cartwheel.llm.repeated_passages import repeated_passages
+from cartwheel.llm.secret_spans import secret_spans
 from cartwheel.llm.sharding import shard_documents
 from cartwheel.llm.similar_texts import similar_groups
 from cartwheel.llm.surrogates import with_surrogates
@@ -95,3 +96,15 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 def personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Documents with invented values in place of personal data and secrets."""
     return with_surrogates(table(spark, root, "documents"), key="corpus release")
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and other secrets of every document: counts and places."""
+    found = secret_spans(table(spark, root, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in ("assign", "access", "hex")]
+    by_pattern = F.filter("spans", lambda s: s["kind"] != "tagged")
+    return found.select("doc_id", *counts, F.sha2(listed(by_pattern), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
