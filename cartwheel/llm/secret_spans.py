@@ -54,7 +54,8 @@ def secret_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Da
     null text has none; repeated rows are handled one by one, other columns are ignored.
     """
     rows = docs.select(key, text)
-    usable = rows.where((F.length(text) > 0) & (F.length(text) <= LONGEST_TEXT))
+    chosen = F.pmod(F.xxhash64(key), F.lit(max(rows.count(), 1))) < MOST_TEXTS  # about that many, before they are sorted
+    usable = rows.where(chosen & (F.length(text) > 0) & (F.length(text) <= LONGEST_TEXT))
     sample = usable.orderBy(F.xxhash64(key), text).limit(MOST_TEXTS).select(text).collect()
     model = learned_from([r[0] for r in sample])
     span = "array<struct<kind: string, start: long, end: long>>"
