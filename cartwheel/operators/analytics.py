@@ -257,3 +257,16 @@ def segment_revenue(users: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("orders").cast("bigint"),
         F.coalesce(F.col("revenue"), F.lit(0)).cast(P.MONEY).alias("revenue"),
     )
+
+
+def cohort_retention(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per signup month and months since (negative before the signup month): customers
+    of the cohort, those who ordered in that month, and their share."""
+    cohorts = users.select("user_id", P.month(P.date("signup_date")).alias("cohort_month")).where("cohort_month IS NOT NULL")
+    size = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("customers"))
+    active = orders.groupBy("user_id", F.trunc(P.date("order_date"), "month").alias("month")).agg(F.lit(1).alias("one")).where("month IS NOT NULL")
+    since = F.months_between("month", F.to_date("cohort_month", "yyyy-MM")).cast("int")
+    buyers = active.join(cohorts, "user_id").groupBy("cohort_month", since.alias("months_since")).agg(F.count(F.lit(1)).alias("buyers"))
+    return buyers.join(size, "cohort_month").select(
+        "cohort_month", "months_since", "customers", "buyers", (F.col("buyers") / F.col("customers")).alias("retention")
+    )

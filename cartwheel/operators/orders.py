@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
@@ -184,3 +184,34 @@ def email_case_collisions(users: DataFrame) -> DataFrame:
         .select("email_key")
     )
     return salted_join(keyed, groups, "email_key", "left_semi").select("email_key", "user_id", "email")
+
+
+def revenue_bridge(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order month: line revenue, discounts, order revenue and collected money, and
+    what lies between them. Lines and payments count in the month of their order; those
+    of no order, and orders without a date, form the row without a month.
+
+    The three tables are stacked and summed per order, so that each order's parts meet
+    in one shuffle, after partial sums, and nothing unmatched is lost.
+    """
+    sums = ("line_revenue", "discounts", "order_revenue", "collected")
+
+    def part(rows: DataFrame, month: Column | None = None, **amounts: Column) -> DataFrame:
+        month = F.lit(None).cast("string") if month is None else month
+        return rows.select("order_id", month.alias("order_month"), *[amounts.get(c, F.lit(None)).cast(P.MONEY).alias(c) for c in sums])
+
+    paid = F.when(F.col("status") == "succeeded", P.money("amount"))
+    per_order = (
+        part(orders, P.month(P.date("order_date")), discounts=P.money("discount_amount"), order_revenue=P.money("total_amount"))
+        .unionByName(part(items, line_revenue=P.money("line_total")))
+        .unionByName(part(payments, collected=paid))
+        .groupBy("order_id")
+        .agg(F.max("order_month").alias("order_month"), *[F.sum(c).alias(c) for c in sums])
+    )
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in sums}
+    differences = {
+        "other_difference": total["order_revenue"] - (total["line_revenue"] - total["discounts"]),
+        "uncollected": total["order_revenue"] - total["collected"],
+    }
+    columns = ("line_revenue", "discounts", "other_difference", "order_revenue", "collected", "uncollected")
+    return per_order.groupBy("order_month").agg(*[(total | differences)[c].cast(P.MONEY).alias(c) for c in columns])

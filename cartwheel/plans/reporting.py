@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import analytics as A
+from cartwheel.operators import basket, forecast
 from cartwheel.operators import orders as O
 from cartwheel.operators import payments as PY
 from cartwheel.operators import products as PR
@@ -244,3 +245,23 @@ def refund_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
 def reseller_flags(spark: SparkSession, root: str) -> DataFrame:
     s = Shop(spark, root)
     return PY.unusual_buyers(s.users, s.orders)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return A.cohort_retention(s.users, s.orders)
+
+
+def revenue_bridge(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return O.revenue_bridge(s.orders, s.items, s.payments)
+
+
+def clv_forecast(spark: SparkSession, root: str, cutoff: str = "2024-05-27") -> DataFrame:
+    s = Shop(spark, root)
+    return forecast.clv_forecast(s.users, s.orders, cutoff)
+
+
+def cross_sell(spark: SparkSession, root: str) -> DataFrame:
+    s = Shop(spark, root)
+    return basket.cross_sell(s.items, s.products)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators import uploads as UP
+from cartwheel.operators.audit import upload_audit_trail as audit_trail
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import SHOP_TABLES, SPECS
-from cartwheel.session import checkpointed, new_output_dir
+from cartwheel.session import checkpointed, new_output_dir, stored
 from cartwheel.sources import uploads as U
 
 
@@ -44,5 +45,11 @@ def merge_uploads(spark: SparkSession, root: str, out_dir: str | None = None) ->
     current = {t.name: shop.current(t.name) for t in SHOP_TABLES}
     for name, rows in current.items():
         UP.merged_table(rows, winners, name).write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
-    stored = UP.stored_key_table({t.name: shop.raw(t.name).select(SPECS[t.name].key) for t in SHOP_TABLES})
-    return UP.merge_summary(winners, stored)
+    keys = UP.stored_key_table({t.name: shop.raw(t.name).select(SPECS[t.name].key) for t in SHOP_TABLES})
+    return UP.merge_summary(winners, keys)
+
+
+def upload_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    """Every value that the uploaded files changed; the files are parsed once."""
+    shop = Shop(spark, root)
+    return audit_trail(stored(_parsed(spark, root), "parsed-uploads"), {t.name: shop.current(t.name) for t in SHOP_TABLES})
