@@ -143,3 +143,7 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
             raise OSError(f"could not publish marker {path}")
 
 
+def remove_dir(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has written itself."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)

@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.functions import parse as P
+from cartwheel.schema import SPECS
 from cartwheel.session import file_version, stable_dir
 from cartwheel.sources import uploads as U
 from cartwheel.sources.tables import table_path
-from cartwheel.streaming.changelog import current_versions, run_stream
+from cartwheel.streaming.changelog import MERGE_EVERY, current_versions, last_batch, replaced, run_stream
 from cartwheel.streaming.sources import table_stream
 
 
@@ -110,6 +111,50 @@ def stream_order_months(spark: SparkSession, root: str, home: str | None = None)
     return order_months(current_versions(spark, home, "order_id", ORDER_VERSION))
 
 
+# Current payments -------------------------------------------------------
+
+
+def stream_current_payments(spark: SparkSession, root: str, home: str | None = None, merge_every: int = MERGE_EVERY) -> DataFrame:
+    """The current row of every payment, all columns as stored. Old batches are merged
+    as the stream goes on, so a read never touches more than ``merge_every`` of them."""
+    home = home or stream_home(spark, "current_payments", root, "payments")
+    columns = SPECS["payments"].columns
+    run_stream(table_stream(spark, root, "payments"), spark, home, "payment_id", [F.col(c) for c in columns[1:]], merge_every)
+    return current_versions(spark, home, "payment_id", ", ".join(f"{c} string" for c in columns))
+
+
+# Unpaid orders ----------------------------------------------------------
+
+
+def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders without a succeeded payment, and how often payment was tried."""
+    tried = payments.where("order_id IS NOT NULL").groupBy("order_id").agg(F.count(F.lit(1)).alias("attempts"), F.max("ok").alias("settled"))
+    return (
+        orders.join(tried, "order_id", "left")
+        .where("settled IS NULL OR NOT settled")
+        .select("order_id", "user_id", "total_amount", F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts"))
+    )
+
+
+def stream_unpaid_orders(spark: SparkSession, root: str, home: str | None = None) -> DataFrame:
+    """The list of orders that no succeeded payment has settled, kept from two streams.
+
+    Orders and payments are logged on their own, so that either may come first by any
+    time. Every run that finds something new then writes the list anew: settled orders are gone,
+    and an order is back when its payment was replaced or moved to another order."""
+    logs = [f"{home}/{t}" if home else stream_home(spark, "unpaid_orders", root, t) for t in ("customer_orders", "payments")]
+    order = [F.col("user_id"), P.money("total_amount").alias("total_amount")]
+    payment = [F.col("order_id"), F.coalesce(F.col("status") == "succeeded", F.lit(False)).alias("ok")]
+    run_stream(table_stream(spark, root, "customer_orders"), spark, logs[0], "order_id", order)
+    run_stream(table_stream(spark, root, "payments"), spark, logs[1], "payment_id", payment)
+    rows = unpaid_orders(
+        current_versions(spark, logs[0], "order_id", "order_id string, user_id string, total_amount decimal(18,2)"),
+        current_versions(spark, logs[1], "payment_id", "payment_id string, order_id string, ok boolean"),
+    )
+    log_id = hashlib.sha1(logs[1].encode()).hexdigest()[:8]
+    return replaced(rows, logs[0], f"{log_id}-{last_batch(spark, logs[0])}-{last_batch(spark, logs[1])}")
+
+
 # Upload ingestion -------------------------------------------------------
 
 
@@ -119,6 +164,6 @@ def stream_upload_ingest(spark: SparkSession, root: str, home: str | None = None
     across stops and restarts; a re-upload under a new file_id is its own
     file."""
     home = home or stream_home(spark, "upload_ingest", root, "upload_files")
-    files = table_stream(spark, root, "upload_files").drop("_time", "_file", "_row")
+    files = table_stream(spark, root, "upload_files").drop("_file", "_row")
     _run_to_files(U.csv_scan(U.parse_uploads(files)), home)
     return spark.read.parquet(f"{home}/output")

@@ -14,9 +14,8 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
     either the single file ``<name>.parquet`` or, when that is a folder, its
     part files.
 
-    Each row carries ``_time``, ``_file`` and ``_row`` (its file's modification
-    time, its file and row index), which give the stored order inside a
-    micro-batch; later micro-batches hold files that arrived later. Files are
+    Each row carries ``_file`` and ``_row`` (its file and row index), which give the
+    stored order inside a micro-batch; later micro-batches hold files that arrived later. Files are
     read however old they are."""
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
@@ -29,7 +28,6 @@ def table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigge
         stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return stream.select(
         *schema.fieldNames(),
-        F.col("_metadata.file_modification_time").alias("_time"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("_row"),
     )
