@@ -6,8 +6,8 @@ makes broadcasting the hot-key list safe at any data size. Rows of hot keys
 on the fact side are spread over ``SALT_BUCKETS`` salts by a hash of the row
 (deterministic, so a recomputed task gives the same rows); the matching
 dimension rows are copied once per salt. Rows without a key match nothing and
-are spread the same way. Every other key keeps salt 0 and joins as usual. The hot keys are found by an exact per-key count, combined
-map-side, so no row is sampled or dropped.
+are spread the same way. Every other key keeps salt 0 and joins as usual. The hot keys are found by an exact count, so no
+row is sampled or dropped.
 """
 
 from __future__ import annotations
@@ -17,13 +17,20 @@ from pyspark.sql import functions as F
 
 HOT_FRACTION = 0.001
 SALT_BUCKETS = 64
+#: Keys are counted together in so many buckets first; only those of heavy buckets are counted one by one.
+COUNT_BUCKETS = 1 << 16
 
 
 def hot_keys(fact: DataFrame, key: str, fraction: float = HOT_FRACTION) -> DataFrame:
-    """Keys holding more than ``fraction`` of the rows (at most 1/fraction)."""
+    """Keys holding more than ``fraction`` of the rows (at most 1/fraction).
+
+    A hot key makes its hash bucket heavy. Counting the buckets shuffles a bounded number of
+    partial counts, so a column of nearly unique keys is never shuffled."""
     total = fact.select(F.count(F.lit(1))).scalar()
-    counts = fact.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > total * F.lit(fraction)).select(key)
+    keys = fact.filter(F.col(key).isNotNull()).select(key, F.pmod(F.xxhash64(key), F.lit(COUNT_BUCKETS)).alias("_bucket"))
+    heavy = keys.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > total * F.lit(fraction))
+    keys = keys.join(F.broadcast(heavy.select("_bucket")), "_bucket", "left_semi")
+    return keys.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > total * F.lit(fraction)).select(key)
 
 
 def salted_join(

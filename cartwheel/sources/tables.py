@@ -31,23 +31,20 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_raw_csv(spark, table_path(root, name, "csv"))
 
 
-def read_raw_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_raw_csv(spark: SparkSession, path: str) -> DataFrame:
     """A CSV export as text columns named by its header, with ``_pos``.
 
     No type inference: every field stays text, bound by header name, and an
-    empty field is null. Quoted fields may hold commas, doubled quotes and
-    (with ``multi_line``) line breaks. The stored position is (file, start
-    of the file split, place inside the split), which follows the file's
-    own order whatever the partitioning."""
+    empty field is null. The stored position is (file, start of the file
+    split, place inside the split), which follows the file's own order whatever
+    the partitioning. A large file is read by many tasks, also when quoted fields
+    hold line breaks (see ``csv_records``)."""
+    from cartwheel.sources.csv_records import csv_fields
     from cartwheel.sources.files import CSV_OPTIONS
 
-    df = spark.read.options(**CSV_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
-    pos = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    return df.select(*df.columns, pos.alias(POS))
+    names = [c.removeprefix("\ufeff") for c in spark.read.options(**CSV_OPTIONS).csv(path).columns]
+    fields = csv_fields(spark, path)
+    return fields.select(*[F.get("fields", F.lit(i)).alias(c) for i, c in enumerate(names)], F.struct("file", "block", "row").alias(POS))
 
 
 def with_position(df: DataFrame) -> DataFrame:

@@ -25,4 +25,7 @@ def test_markdown_placeholder_without_anomalies(spark):
     assert RP.NO_ANOMALIES not in with_rows and with_rows[0].startswith("# ")
     quiet = [r.line for r in RP.markdown_lines(entries.filter("section <> 'anomalies'")).orderBy("position").collect()]
     i = quiet.index(RP.heading("anomalies"))
-    assert quiet[i + 1] == RP.NO_ANOMALIES
+    assert quiet[i + 1 : i + 3] == ["", RP.NO_ANOMALIES]
+    start = with_rows.index(RP.heading("anomalies"))
+    table = with_rows[start + 2 : with_rows.index("", start + 2)]
+    assert table[0].startswith("| rank | payment id |") and len(table) == 7 and {line.count(" | ") for line in table[2:]} == {6}
