@@ -21,7 +21,7 @@ from cartwheel.plans.shop import Shop
 from cartwheel.schema import ALL_TABLES, SHOP_TABLES, SPECS, VIOLATION_COLUMNS
 from cartwheel.session import checkpointed, new_output_dir, stable_dir, stored
 from cartwheel.sources import files
-from cartwheel.sources.tables import POS, bind_columns, require_tables
+from cartwheel.sources.tables import POS, bind_columns, read_raw_csv, require_tables, table_path
 
 SHOP_NAMES = tuple(t.name for t in SHOP_TABLES)
 
@@ -178,9 +178,7 @@ def clean_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
     classified = classify(_bound(spark, root))
     for name, rows in classified.items():
         CL.kept_rows(rows).select(*SPECS[name].columns).write.mode("errorifexists").parquet(f"{out_dir}/kept/{name}")
-        CL.quarantined_rows(rows).select(
-            *SPECS[name].columns, F.col(CL.COUNT).alias("copies"), F.col(CL.RULES).alias("rules")
-        ).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+        _with_rules(rows, name).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
     return reduce(DataFrame.unionByName, [CL.summary(classified[n], n) for n in SHOP_NAMES])
 
 
@@ -190,21 +188,40 @@ def clean_rows(spark: SparkSession, root: str, out_dir: str | None = None) -> Da
 def refresh(
     spark: SparkSession, root: str, target: str, run_label: str = "refresh", producer: str = M.DEFAULT_PRODUCER
 ) -> dict:
-    """Publish the kept rows of all five tables, typed, as one new load.
+    """Publish the kept rows of all five tables, typed, as one new load."""
+    return publish_clean(spark, _bound(spark, root), target, run_label, producer)
+
+
+def publish_clean(
+    spark: SparkSession,
+    bound: dict[str, DataFrame],
+    target: str,
+    run_label: str,
+    producer: str = M.DEFAULT_PRODUCER,
+    quarantine: bool = False,
+) -> dict:
+    """Publish the kept rows of five bound raw tables; with ``quarantine``, the others lie
+    beside them with the rules that they broke.
 
     The load id is the input fingerprint: a rerun after a stop at any moment
     either finds the completed load or writes a fresh attempt; nothing is
     appended to a partial table."""
-    bound = _bound(spark, root)
     manifest = manifest_row(bound, run_label, producer)
     load_id = manifest.first()["source_sha1"]
     if PUB.completed_load(spark, target, load_id):
         return PUB.announce(spark, target, load_id)
     classified = classify(bound)
     tables = {n: typed(CL.kept_rows(classified[n]).select(*SPECS[n].columns), n) for n in SHOP_NAMES}
+    if quarantine:
+        tables |= {f"quarantine/{n}": _with_rules(classified[n], n) for n in SHOP_NAMES}
     return PUB.publish(spark, target, load_id, tables, manifest)
 
 
+def _with_rules(classified: DataFrame, table: str) -> DataFrame:
+    """Quarantined rows as stored, their number of copies and the rules that they broke."""
+    return CL.quarantined_rows(classified).select(*SPECS[table].columns, F.col(CL.COUNT).alias("copies"), F.col(CL.RULES).alias("rules"))
+
+
 def published_counts(spark: SparkSession, target: str) -> DataFrame:
     """Row counts of the load readers now see, and whether it is complete."""
     info = PUB.latest_load(spark, target)
@@ -328,9 +345,56 @@ def sql_query(
     either, runs the cohort lifetime value query."""
     out_dir = out_dir or new_output_dir(spark, "sql_query")
     if statement_file:
-        statement = spark.read.text(statement_file, wholetext=True).first()["value"].strip().rstrip(";")
+        statement = statement_text(spark, statement_file)
     current_views(spark, root)
-    result = checkpointed(spark.sql(statement or default_statement()))
+    return exported(spark.sql(statement or default_statement()), out_dir)
+
+
+def statement_text(spark: SparkSession, file: str) -> str:
+    """The SQL statement in a file that Spark can read."""
+    return spark.read.text(file, wholetext=True).first()["value"].strip().rstrip(";")
+
+
+def exported(result: DataFrame, out_dir: str) -> DataFrame:
+    """The rows, computed once and written as CSV and as JSON records."""
+    result = checkpointed(result)
     files.write_csv(result, f"{out_dir}/csv")
     files.write_json(result, f"{out_dir}/json")
     return result
+
+
+# From CSV exports to an answer ------------------------------------------
+
+
+def export_shop(spark: SparkSession, root: str, folder: str) -> None:
+    """Write the raw rows of the five tables as CSV exports."""
+    for name, rows in _raw(spark, root).items():
+        files.write_csv(rows.drop(POS), f"{folder}/{name}.csv", mode="errorifexists")
+
+
+def csv_shop_refresh(
+    spark: SparkSession,
+    root: str,
+    exports: str | None = None,
+    statement_file: str | None = None,
+    target: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Publish the clean rows of five CSV exports and answer a question from them.
+
+    ``exports`` holds one CSV file or folder for each table; without it, the tables of
+    ``root`` are exported first. The statement in ``statement_file`` (by default
+    the cohorts' lifetime value) reads the published tables under their names; its rows are
+    exported as CSV and JSON and returned. Nothing is written when an export is absent."""
+    out_dir = out_dir or new_output_dir(spark, "csv_shop_refresh")
+    if exports is None:
+        exports = f"{out_dir}/exports"
+        export_shop(spark, root, exports)
+    require_tables(spark, exports, SHOP_NAMES, ("csv",))
+    target = target or stable_dir(spark, "loads", f"csv-{_root_id(root)}")
+    # Parsed once; the checks read the rows several times.
+    bound = {n: bind_columns(stored(read_raw_csv(spark, table_path(exports, n, "csv")), f"csv-{n}"), n) for n in SHOP_NAMES}
+    load = publish_clean(spark, bound, target, "csv refresh", quarantine=True)
+    for name in SHOP_NAMES:
+        spark.read.parquet(f"{load['path']}/{name}").createOrReplaceTempView(name)
+    return exported(spark.sql(statement_text(spark, statement_file) if statement_file else default_statement()), out_dir)

@@ -89,10 +89,10 @@ def bind_columns(df: DataFrame, table: str) -> DataFrame:
     return df.select(*cols)
 
 
-def require_tables(spark: SparkSession, root: str, names) -> None:
-    """Fail before any work if one of the tables is absent in either format."""
+def require_tables(spark: SparkSession, root: str, names, formats: tuple[str, ...] = ("parquet", "csv")) -> None:
+    """Fail before any work if one of the tables is absent in every format."""
     from cartwheel.session import exists
 
-    absent = [n for n in names if not any(exists(spark, table_path(root, n, ext)) for ext in ("parquet", "csv"))]
+    absent = [n for n in names if not any(exists(spark, table_path(root, n, ext)) for ext in formats)]
     if absent:
         raise MissingTableError(f"missing tables under {root}: {', '.join(absent)}")
