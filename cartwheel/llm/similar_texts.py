@@ -18,6 +18,10 @@ the first ``n - need + 1`` of either, and k shared ones within the first
    with each other, unless what is known of both rules a link out. A large group of
    near copies thus takes few more comparisons than it has members, and no link
    between groups is lost.
+
+Before two sets are fetched and compared, their marks are. Every shingle flips one of
+256 bits of its set's marks. Bits that differ between two sets are then no more than the
+shingles that only one of them has, so too many of them rule a link out for certain.
 """
 
 from __future__ import annotations
@@ -35,12 +39,24 @@ from cartwheel.session import stored
 
 MOST_SHARED = 8  # longest extension of a prefix
 SECOND = np.uint64(0x2545F4914F6CDD1D)
+MARKS = ("m0", "m1", "m2", "m3")  # 64 bits each
+
+
+def marks_of(grams: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+    """The marks of each set, whose hashes stand between two ``ends``."""
+    bit, part = np.uint64(1) << (grams & np.uint64(63)), (grams >> np.uint64(6)) & np.uint64(3)
+    some = np.diff(ends) > 0
+    marks = np.zeros((len(MARKS), len(some)), np.uint64)
+    if some.any():
+        for i in range(len(MARKS)):
+            marks[i, some] = np.bitwise_xor.reduceat(np.where(part == i, bit, np.uint64(0)), ends[:-1][some])
+    return list(marks.view(np.int64))
 
 
 def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, below: float) -> DataFrame:
     """Per document ``id``, ``n`` (distinct shingles), ``key`` and ``key2`` (a
-    fingerprint of the set) and ``tokens``: its shingles' hashes, as far as they
-    lie in the lowest ``below`` of all hashes."""
+    fingerprint of the set), its marks, and ``tokens``: its shingles' hashes, as far as
+    they lie in the lowest ``below`` of all hashes."""
     bound = np.uint64(min(int(below * 2**64), 2**64 - 1))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,11 +80,12 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, below:
                 kept = np.concatenate([[0], np.cumsum(low)])[ends].astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(kept), pa.array(grams[low].view(np.int64)))
                 ids = batch.column(0).slice(w.first, w.rows)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(np.diff(ends)), *keys, tokens], names=["id", "n", "key", "key2", "tokens"])
+                columns = [ids, pa.array(np.diff(ends)), *keys, *map(pa.array, marks_of(grams, ends)), tokens]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "key", "key2", *MARKS, "tokens"])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sets, f"id {kind}, n long, key long, key2 long, tokens array<long>")
+    return rows.mapInArrow(sets, f"id {kind}, n long, key long, key2 long, {', '.join(f'{m} long' for m in MARKS)}, tokens array<long>")
 
 
 def hash_of(words: np.ndarray) -> np.uint64:
@@ -98,7 +115,7 @@ def possible(sets: DataFrame, percent: int) -> DataFrame:
 
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and prefix shingle: ``token``, ``key``, ``n``, ``asks``
-    (shared prefix shingles to ask for) and ``rare`` (shingles of no other set)."""
+    (shared prefix shingles to ask for), ``rare`` (shingles of no other set) and marks."""
     tokens = sets.select("key", "n", F.explode("tokens").alias("token"))
     shared = stored(tokens.groupBy("token").agg(F.count("*").alias("sets")).where("sets > 1"), "similar-texts")
     lists = tokens.join(shared, "token").groupBy("key", "n").agg(F.array_sort(F.collect_list(F.struct("sets", "token"))).alias("known"))
@@ -115,7 +132,8 @@ def prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
     lists = lists.withColumn("asks", F.array_min(F.array(*[cost(k) for k in (1, 2, 4, MOST_SHARED)]))["asks"])
     lists = lists.withColumn("known", prefix(F.col("asks")))
-    return lists.select("key", "n", "asks", "rare", F.explode("known.token").alias("token"))
+    lists = lists.select("key", "n", "asks", "rare", "known.token").join(sets.select("key", *MARKS), "key")
+    return lists.select("key", "n", "asks", "rare", *MARKS, F.explode("token").alias("token"))
 
 
 def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -129,29 +147,34 @@ def near_copy_links(sets: DataFrame, percent: int) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets connected by similar pairs."""
     similar = F.col("both") * (100 + percent) >= F.col("total") * percent
     fits = (F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent) & (F.col("key") != F.col("other"))
+    differing = sum((F.bit_count(F.col(m).bitwiseXOR(F.col(f"other_{m}"))) for m in MARKS), F.lit(0))
+
+    def near(apart: Column) -> Column:
+        """Whether sets with at least so many shingles apart may still be similar."""
+        return apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
+
     entries = stored(prefixes(sets, percent), "similar-texts")
-    typical = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min(F.struct("rare", "key", "n")).alias("best"))
-    typical = typical.where("sets > 1").select("token", F.col("best.key").alias("other"), F.col("best.n").alias("other_n"))
+    typical = entries.groupBy("token").agg(F.count("*").alias("sets"), F.min(F.struct("rare", "key", "n", *MARKS)).alias("best"))
+    typical = typical.where("sets > 1").select("token", F.col("best.key").alias("other"), *[F.col(f"best.{c}").alias(f"other_{c}") for c in ("n", *MARKS)])
     typical = stored(typical, "similar-texts")
-    first = entries.join(typical, "token").where(fits).select(F.col("key").alias("a"), F.col("other").alias("b")).distinct()
+    first = entries.join(typical, "token").where(fits & near(differing)).select(F.col("key").alias("a"), F.col("other").alias("b")).distinct()
     first = stored(compared(first, sets), "similar-texts")
     links = first.where(similar).select("a", "b")
 
     groups = connected(links).withColumnRenamed("node", "key")
     common = first.select(F.col("a").alias("key"), F.col("b").alias("other"), F.col("both").alias("common"))
-    entries = entries.join(typical.drop("other_n"), "token").join(groups, "key", "left").join(common, ["key", "other"], "left")
+    entries = entries.join(typical.select("token", "other"), "token").join(groups, "key", "left").join(common, ["key", "other"], "left")
     entries = entries.withColumn("root", F.coalesce("root", "key"))
     entries = entries.withColumn("common", F.when(F.col("key") == F.col("other"), F.col("n")).otherwise(F.col("common")))
     entries = stored(entries, "similar-texts")
     main = entries.where("key = other").select("token", F.col("root").alias("main"))
     others = entries.join(main, "token").where("root != main").drop("main", "other")
-    partner = entries.drop("other").withColumnsRenamed({c: f"other_{c}" for c in ("n", "asks", "root", "rare", "common")})
+    partner = entries.drop("other").withColumnsRenamed({c: f"other_{c}" for c in ("n", "asks", "root", "rare", "common", *MARKS)})
     partner = partner.withColumnRenamed("key", "other")
     # Two sets differ at least in the shingles that no other set has, and in as many
     # of the typical set's shingles as one has more of them than the other.
     apart = F.col("rare") + F.col("other_rare") + F.coalesce(F.abs(F.col("common") - F.col("other_common")), F.lit(0))
-    near = apart * (100 + percent) <= (F.col("n") + F.col("other_n")) * (100 - percent)
-    met = others.join(partner, "token").where(fits & near & (F.col("root") != F.col("other_root")))
+    met = others.join(partner, "token").where(fits & near(F.greatest(apart, differing)) & (F.col("root") != F.col("other_root")))
     met = met.select("token", F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b"), F.least("asks", "other_asks").alias("asks"))
     met = met.distinct().groupBy("a", "b").agg(F.count("*").alias("shared"), F.first("asks").alias("asks"))
     met = met.where("shared >= asks").select("a", "b")
@@ -177,7 +200,7 @@ def similar_groups(
     chosen = stored(chosen, "similar-texts")
     texts = docs.select(id_col, text_col).join(chosen.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
     sets = shingle_sets(texts, id_col, text_col, size, 1.0).join(chosen, ["id", "key", "key2"], "left_semi")
-    sets = stored(sets.dropDuplicates(["key"]).select("key", "n", "tokens"), "similar-texts")
+    sets = stored(sets.dropDuplicates(["key"]).select("key", "n", *MARKS, "tokens"), "similar-texts")
     groups = connected(near_copy_links(sets, percent))
 
     each = all_sets.where("n > 0").groupBy("key", "key2").agg(F.min("id").alias("least"))
