@@ -8,6 +8,7 @@ computed beforehand; so each character is read once.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 from collections import deque
@@ -99,7 +100,7 @@ def read_vocabulary(tokenizer_file: str) -> tuple[set[bytes], set[bytes]]:
     return both, both
 
 
-_counters: dict[int, PieceCounter] = {}
+_counters: dict[str, PieceCounter] = {}  # by the vocabulary's checksum, kept from task to task
 
 
 def piece_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -109,12 +110,12 @@ def piece_counts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     every other visible character is a word. Null and empty texts count 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    key = hashlib.sha256(repr([sorted(pieces) for pieces in shared.value]).encode()).hexdigest()
     rows = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     name, kind = id_col, rows.schema[0].dataType.simpleString()
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(tuple(len(x) for x in shared.value))
-        if key not in _counters:  # kept from task to task
+        if key not in _counters:
             _counters[key] = PieceCounter(*shared.value)
         pieces = _counters[key].__getitem__
         for batch in batches:

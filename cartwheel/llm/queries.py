@@ -7,6 +7,7 @@ its companions. Tokenizer files are found in the folder named by TOKENIZER_DIR.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,9 +94,10 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return nearest(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
-def personal_data(spark: SparkSession, root: str) -> DataFrame:
-    """Documents with invented values in place of personal data and secrets."""
-    return with_surrogates(table(spark, root, "documents"), key="corpus release")
+def personal_data(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Documents with invented values in place of personal data and secrets. Without a
+    ``key``, one is drawn that nobody knows; releases that must match need the same one."""
+    return with_surrogates(table(spark, root, "documents"), key=key or token_hex(32))
 
 
 def secrets(spark: SparkSession, root: str) -> DataFrame:

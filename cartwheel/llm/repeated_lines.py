@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cartwheel.session import stored
 
 WINDOW = 3
+VISIBLE = r"\S"
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", removed: str | None = None) -> DataFrame:
@@ -34,7 +35,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     def window(at):  # two independent hashes of three lines, null for blank ones
         a, b, c = (F.get("_lines", at + i) for i in range(WINDOW))
         two = F.struct(F.xxhash64(a, b, c).alias("one"), F.xxhash64(F.lit(1), c, b, a).alias("two"), at.alias("at"))
-        return F.when(F.length(F.trim(F.concat(a, b, c))) > 0, two)
+        return F.when(F.concat(a, b, c).rlike(VISIBLE), two)
 
     windows = rows.select("_id", "_print", F.explode(F.transform(starts, window)).alias("w")).where("w is not null")
     windows = stored(windows.select("w.one", "w.two", F.struct("_id", "_print", "w.at").alias("place")), "repeated-lines")
@@ -44,14 +45,17 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     later = windows.join(first, ["one", "two"]).where(~same | (F.col("place.at") >= F.col("first.at") + WINDOW))
     gone = later.groupBy("place._id", "place._print").agg(F.collect_set("place.at").alias("_gone"))
 
+    # The documents travel as one column, so that none of theirs can clash with those of this job.
+    doc = F.col("_doc")
+    lines = F.split(doc[text_col], "\n", -1)
     covered = F.array_distinct(F.flatten(F.transform("_gone", lambda at: F.sequence(at, at + WINDOW - 1))))
     every = F.sequence(F.lit(0), F.size(lines) - 1)
     left = F.array_except(every, covered)
     text = F.array_join(F.transform(left, lambda at: F.get(lines, at)), "\n")
-    own = F.col(id_col).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text_col)) == F.col("_print"))
-    out = docs.join(gone, own, "left").where(F.col("_gone").isNull() | (F.length(F.trim(text)) > 0))
-    kept = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(text)
-    columns = [kept.alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    own = doc[id_col].eqNullSafe(F.col("_id")) & (F.xxhash64(doc[text_col]) == F.col("_print"))
+    out = docs.select(F.struct("*").alias("_doc")).join(gone, own, "left").where(F.col("_gone").isNull() | text.rlike(VISIBLE))
+    kept = F.when(F.col("_gone").isNull(), doc[text_col]).otherwise(text)
+    columns = [(kept if c == text_col else doc[c]).alias(c) for c in docs.columns]
     if removed:
         columns.append(F.coalesce(F.size(covered), F.lit(0)).alias(removed))
     return out.select(*columns)

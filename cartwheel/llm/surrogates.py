@@ -34,8 +34,12 @@ BETWEEN = r"(?:(?<=[\s.][^\W\d_a-z])\.\ ?|\ )"  # a space, or the full stop of a
 PARTICLES = "von|van|der|den|de|del|della|du|da|di|dos|la|ter|bin|al"
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+-])[\w.+-]+@(?:[\w-]+\.)+[^\W\d_]{2,})
+    |(?P<account>(?<!\w)[A-Z]{2}\d{2}(?:\ ?[A-Z\d]{4}){3,7}(?:\ ?[A-Z\d]{1,3})?(?!\w))
     |(?P<secret>(?<=["'=:\s])(?=[A-Za-z_+/-]*\d)(?=[\d_+/-]*[A-Za-z])[A-Za-z0-9_+/-]{20,}(?![\w+/-]))
-    |(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d))
+    |(?P<phone>\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)
+        |(?<![\d.(-])\(0?\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,5}(?![\d-])
+        |(?<![\d./-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,5}(?![\d-])
+        |(?<![\d./-])\d{3}(?P<dot>[.-])\d{3}(?P=dot)\d{4}(?![\d-]))
     |(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?![\d]|\.\d))
     |(?P<card>(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-]))
     |(?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
@@ -109,9 +113,21 @@ def card(text: str, key: bytes) -> str:
     return body + str((luhn(new) + int(text[-1]) - luhn(old)) % 10)
 
 
+def account(text: str, key: bytes) -> str:
+    """A bank account number of the same country with valid check digits."""
+    body = same_format(text[4:], key)
+    digits = "".join(str(int(c, 36)) for c in f"{body.replace(' ', '')}{text[:2]}00")
+    return f"{text[:2]}{98 - int(digits) % 97:02d}{body}"
+
+
+def phone(text: str, key: bytes) -> str:
+    """The country code, or the zero before an area code, stays."""
+    fixed = re.match(r"(?:\+\d+|\(?0)?", text)[0]
+    return fixed + same_format(text[len(fixed) :], key)
+
+
 KINDS: dict[str, Callable[[str, bytes], str]] = {
-    "email": email, "secret": same_format, "address": address, "card": card, "social": same_format,
-    "phone": lambda text, key: (m := re.match(r"\+\d+", text))[0] + same_format(text[m.end() :], key),
+    "email": email, "secret": same_format, "address": address, "card": card, "social": same_format, "phone": phone, "account": account,
 }
 
 
@@ -169,7 +185,7 @@ def replaced(text: str, key: bytes) -> tuple[str, list[dict]]:
     if not LIKELY.search(text):
         return text, []
     matches = list(PATTERN.finditer(text))
-    places = [(m.start(k), m.end(k), k) for m in matches for k in ["name" if m["name"] else m.lastgroup]]
+    places = [(m.start(k), m.end(k), k) for m in matches for k in ["name" if m["name"] else next(k for k in KINDS if m[k])]]
     names = people([(m["name"], m["title"] in FEMALE_TITLES) for m in matches if m["name"]], key)
     if names:
         gaps = zip([0, *(end for _, end, _ in places)], [*(start for start, _, _ in places), len(text)], strict=True)

@@ -126,8 +126,8 @@ def sampled(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, toxi
     """Signs and labels of at most ``most`` labelled documents of either class."""
     known = labels.select(F.col(id_col).alias("_id"), (F.col(toxic_col) > 0).alias("_toxic")).dropna()
     parts = [known.where(F.col("_toxic") == c).orderBy(F.xxhash64("_id"), "_id").limit(most) for c in (True, False)]
-    texts = docs.join(F.broadcast(parts[0].union(parts[1])), F.col(id_col) == F.col("_id"))
-    texts = texts.select("_toxic", F.col(text_col).cast("string").alias("_text"))
+    texts = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
+    texts = texts.join(F.broadcast(parts[0].union(parts[1])), "_id").select("_toxic", "_text")
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

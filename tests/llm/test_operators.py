@@ -1,5 +1,6 @@
 """The corpus operators on small corpora made up for the tests."""
 
+import json
 import os
 import random
 import re
@@ -12,7 +13,7 @@ import corpus_pipeline
 from cartwheel.llm.decontamination import find_passages, remove_passages
 from cartwheel.llm.nearest import nearest
 from cartwheel.llm.packing import pack_documents
-from cartwheel.llm.piece_counts import PieceCounter
+from cartwheel.llm.piece_counts import PieceCounter, piece_counts
 from cartwheel.llm.repeated_lines import without_repeated_lines
 from cartwheel.llm.repeated_passages import repeated_passages
 from cartwheel.llm.sharding import shard_documents, smallest_capacity_cuts
@@ -62,6 +63,37 @@ def test_repeated_lines(spark):
     ]
 
 
+def test_repeated_lines_with_windows_line_ends_and_clashing_columns(spark):
+    rows = [(1, "a\r\n\r\n\r\n\r\nb\r\n", 1, 2, 3, "x"), (2, "c\r\n\r\n\r\n\r\nd\r\n", 1, 2, 3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id int, _print int, _gone int, _doc string")
+    assert sorted(map(tuple, without_repeated_lines(docs).collect())) == rows
+
+
+def test_toxicity_with_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, prose(9), 1, True) for i in range(9)], "doc_id long, text string, _id int, _toxic boolean")
+    labels = spark.createDataFrame([(i, i % 2, "x") for i in range(9)], "doc_id long, toxic int, text string")
+    assert toxicity_scores(docs, labels).columns == [*docs.columns, "toxicity"]
+
+
+def test_phone_and_account_numbers():
+    # All numbers are invented.
+    text = "Call 030 1234567 or (212) 555-0199 or 212.555.0187, pay to DE89 3704 0044 0532 0130 00."
+    new, found = replaced(text, b"k" * 32)
+    assert [f["kind"] for f in found] == ["phone", "phone", "phone", "account"]
+    assert re.sub(r"\d", "9", new) == re.sub(r"\d", "9", text) and not {"1234567", "555-0199", "3704"} & set(re.split(r"[ ,]", new))
+    number = new[found[3]["start"] : found[3]["end"]].replace(" ", "")
+    assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+
+
+def test_two_vocabularies_of_one_size(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "abab")], "doc_id long, text string").coalesce(1)
+    counts = []
+    for pieces in (["a", "b", "ab"], ["a", "b", "ba"]):
+        (tmp_path / "v.json").write_text(json.dumps({"model": {"vocab": {p: i for i, p in enumerate(pieces)}}}))
+        counts.append(piece_counts(docs, str(tmp_path / "v.json")).first().n_tokens)
+    assert counts == [2, 3]
+
+
 def test_packing_round_trip(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     texts = [None, "", "  two  spaces \n\n here ", "ends with space ", "one <|endoftext|> two<|endoftext|><|endoftext|>", *(prose(RNG.choice([3, 50, 900])) for _ in range(40))]
