@@ -78,6 +78,13 @@ def test_cohort_clv(spark, shop, tmp_path):
     ]
 
 
+def test_payment_health_and_order_frequency(spark, shop):
+    # U1 paid O1, O2 at the second try and O3 never; an order without a payment is one failed try.
+    assert {r[0]: r[1] for r in reporting.payment_health(spark, shop).collect()} == {"U1": 0.5, "U2": 0.0, "U5": 0.0, "U9": 0.0}
+    # U1 ordered twice in June and once in July.
+    assert {r[0]: r[1] for r in reporting.order_frequency(spark, shop).collect()} == {"U1": 1.5, "U2": 1.0, "U3": 0.0, "U4": 0.0, "U5": 1.0}
+
+
 def test_report_sections(spark, shop):
     assert sorted(r.order_id for r in reporting.orders_without_items(spark, shop).collect()) == ["O4", "O9"]
     mism = {r.order_id: r.difference for r in reporting.payment_mismatches(spark, shop).collect()}
