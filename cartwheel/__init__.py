@@ -5,4 +5,4 @@ uploaded CSV files), checks and types them, and computes the shop's quality
 report, customer and cohort metrics, as DataFrame and Spark SQL jobs.
 """
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
