@@ -1,12 +1,11 @@
 """Find fuzzy passages that a document shares with an earlier one.
 
-A few word k-mers of each text (the smallest hash of every window) serve as seeds.
-Each seed is joined to the first document that has it, which links a passage found
-in many documents to one of them and never pairs the others. So is each pair of close
-seeds, as the parts of a passage may occur earlier in other documents than the whole.
-The matches of two
-documents are chained in order, weighing their gaps, and the words of each chain are
-aligned to find where the passage really begins and ends.
+Short runs of words, the smallest hash of every few neighbours, serve as seeds. Each
+seed is linked to the document before that has it too, so the links of a passage found
+in many documents form a line and never pair them all. The links between two
+documents are chained in order, weighing their gaps. Only for chains that reach far enough
+are the words around them fetched and aligned, to find where the passage
+really begins and ends.
 """
 
 from __future__ import annotations
@@ -15,53 +14,48 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.llm.words import BASE, LETTERS_AND_DIGITS, Words, hashed_words, mixed
-from cartwheel.operators.skew import hot_keys, salted_join
+from cartwheel.llm.words import LETTERS_AND_DIGITS, Words, hashed_words
+from cartwheel.operators.skew import SALT_BUCKETS, hot_keys
 from cartwheel.session import stored
 
-SEED_WORDS = 8
-SEED_WINDOW = 20  # a run of 27 equal words always holds a common seed
-PAIRED = 3  # seeds after each one that it is paired with; they span about LEAST_WORDS words
+SEED_WORDS = 5
+SEED_WINDOW = 4  # a run of 8 equal words always holds a common seed
+LEAST_SEEDS = 2  # of a chain worth aligning, and the words that they span
+LEAST_SPAN = 12
 GAP_COST = 0.2  # of a word skipped in either text between two matches
-MARGIN = 40  # score lost at which an alignment ends
+REACH = 256  # words fetched on either side of a chain
 LEAST_WORDS = 40
 LEAST_EQUAL = 0.8
-MISMATCH = -2
+MARGIN = 40
+STRICT, LENIENT = 3, 4  # what an equal word gains, before its place in either text is taken off
 BLOCK = 256  # words of either text aligned at once
+BALANCE_SAMPLE = 0.02  # of the documents, read to see which seeds need splitting
 
 
-def seeds(w: Words) -> tuple[np.ndarray, np.ndarray]:
-    """First word and hash of the k-mers that are smallest in some window."""
+def seeds(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word and hash of the k-mers that are smallest among some neighbours, and
+    whether the row had the same one before. In a stretch that repeats itself, a
+    k-mer seen a few words before is left out."""
     at, grams = w.ngrams(SEED_WORDS)
-    if not len(at):
-        return at, grams
-    row, chosen = w.row[at], np.zeros(len(at), bool)
-    ends = np.searchsorted(row, np.arange(w.rows + 1))
-    for a, b in zip(ends[:-1], ends[1:], strict=True):
-        if b - a <= SEED_WINDOW:
-            if b > a:
-                chosen[a + grams[a:b].argmin()] = True
-            continue
-        windows = np.lib.stride_tricks.sliding_window_view(grams[a:b], SEED_WINDOW)
-        chosen[a + np.unique(windows.argmin(1) + np.arange(len(windows)))] = True
-    return at[chosen], grams[chosen]
-
-
-def with_pairs(w: Words, at: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Add a seed for every pair of close ones, at the first of them. What lies
-    between them doesn't count, so it may have been edited."""
-    places, found = [at], [grams]
-    for n in range(1, PAIRED + 1):
-        same = w.row[at[:-n]] == w.row[at[n:]]
-        places.append(at[:-n][same])
-        found.append(mixed(grams[:-n] * BASE + grams[n:])[same])
-    places = np.concatenate(places)
-    order = np.argsort(places, kind="stable")
-    return places[order], np.concatenate(found)[order]
+    row, best, chosen = w.row[at], grams.copy(), np.arange(len(at))
+    for n in range(1, min(SEED_WINDOW, len(at))):
+        less = (row[n:] == row[:-n]) & (grams[n:] < best[:-n])
+        best[:-n][less] = grams[n:][less]
+        chosen[:-n][less] = np.flatnonzero(less) + n
+    chosen = np.unique(chosen)
+    at, grams, row = at[chosen], grams[chosen], row[chosen]
+    order = np.lexsort((at, grams, row))
+    again = np.zeros(len(at), bool)
+    again[1:] = (np.diff(row[order]) == 0) & (np.diff(grams[order]) == 0)
+    near = again.copy()
+    near[1:] &= np.diff(at[order]) < 2 * SEED_WORDS
+    order, again = order[~near], again[~near]
+    by_place = np.argsort(order)
+    return at[order[by_place]], grams[order[by_place]], again[by_place]
 
 
 class PrefixBest:
@@ -143,32 +137,36 @@ def go_on(a: np.ndarray, b: np.ndarray) -> bool:
     return not set(zip(here, here[1:])).isdisjoint(zip(there, there[1:]))
 
 
-def aligned(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
-    """Best alignment from the start of two sequences: its ends and equal words."""
-    drop = np.arange(len(b) + 1)
-    score = -drop.astype(float)
-    steps = np.full((len(a) + 1, len(b) + 1), 3, np.int8)
-    best, end = 0.0, (0, 0)
-    for i, word in enumerate(a, 1):
-        across = np.concatenate([[-np.inf], score[:-1] + np.where(b == word, 1, MISMATCH)])
-        down = score - 1
-        now = np.maximum(across, down)
-        score = np.maximum.accumulate(now + drop) - drop  # skipping words of b
-        steps[i] = np.where(score > now, 3, np.where(across >= down, 1, 2))
-        top = score.max()
-        if top > best:
-            best, end = top, (i, int(score.argmax()))
-        elif top < best - MARGIN:
-            break
-    (i, j), equal = end, 0
-    while i or j:
-        step = steps[i, j]
-        equal += int(step == 1 and a[i - 1] == b[j - 1])
-        i, j = i - (step != 3), j - (step != 2)
-    return *end, equal
-
-
-def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
+def aligned(a: np.ndarray, b: np.ndarray, gain: int = STRICT) -> tuple[int, int, int]:
+    """Best alignment from the start of two sequences: its ends and equal words.
+
+    An equal word gains ``gain`` - 2 and a skipped one costs one; the alignment ends where the
+    score stays more than MARGIN below its best. The longest common
+    subsequences of all beginnings are found for one word of b at a time, each of
+    the bits of a number standing for a word of a.
+    """
+    places: dict[int, int] = {}
+    for i, word in enumerate(a.tolist()):
+        places[word] = places.get(word, 0) | 1 << i
+    size = -(-len(a) // 8)
+    every = left = (1 << len(a)) - 1  # bits cleared where the subsequence grows
+    rows = []
+    for word in b.tolist():
+        same = left & places.get(word, 0)
+        left = (left + same | left - same) & every
+        rows.append(left.to_bytes(size, "little"))
+    bits = np.frombuffer(b"".join(rows), np.uint8).reshape(len(b), size)
+    equal = np.cumsum(1 - np.unpackbits(bits, axis=1, count=len(a), bitorder="little"), axis=1, dtype=np.int16)
+    score = gain * equal - np.arange(1, len(a) + 1, dtype=np.int16) - np.arange(1, len(b) + 1, dtype=np.int16)[:, None]
+    top = score.max(axis=1)
+    lost = np.maximum.accumulate(np.maximum(top, 0)) - top > MARGIN
+    if lost.any():
+        score = score[: lost.argmax()]
+    j, i = divmod(int(score.argmax()), len(a))
+    return (i + 1, j + 1, int(equal[j, i])) if score[j, i] > 0 else (0, 0, 0)
+
+
+def extension(a: np.ndarray, b: np.ndarray, gain: int) -> tuple[int, int, int]:
     """How far two sequences stay alike from their start, and their equal words.
 
     Equal stretches and small edits are walked through; only where those end is a
@@ -182,7 +180,7 @@ def extension(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int]:
         if edit := small_edit(*rest):
             i, j = i + edit[0], j + edit[1]
             continue
-        x, y, more = aligned(*rest) if go_on(*rest) else (0, 0, 0)
+        x, y, more = aligned(*rest, gain) if go_on(*rest) else (0, 0, 0)
         if not more:
             return i, j, equal
         i, j, equal = i + x, j + y, equal + more
@@ -200,9 +198,12 @@ def region_passages(a_words: bytes, b_words: bytes, a: tuple[int, ...], b: tuple
     for x, y in zip(a, b, strict=True):
         if x + SEED_WORDS <= last[1]:
             continue
-        before = extension(own[last[0] : x][::-1], source[last[2] : y][::-1])
-        after = extension(own[x:], source[y:])
-        new = (x - before[0], x + after[0], y - before[1], y + after[1], before[2] + after[2])
+        for gain in (STRICT, LENIENT):  # a short passage may reach over a much edited stretch
+            before = extension(own[last[0] : x][::-1], source[last[2] : y][::-1], gain)
+            after = extension(own[x:], source[y:], gain)
+            new = (x - before[0], x + after[0], y - before[1], y + after[1], before[2] + after[2])
+            if new[1] - new[0] >= LEAST_WORDS:
+                break
         if new[1] - new[0] >= LEAST_WORDS and new[4] >= LEAST_EQUAL * max(new[1] - new[0], new[3] - new[2]):
             if out and new[0] <= out[-1][0]:
                 out.pop()
@@ -211,6 +212,29 @@ def region_passages(a_words: bytes, b_words: bytes, a: tuple[int, ...], b: tuple
     return out
 
 
+def linked_seeds(places: DataFrame, hot: DataFrame) -> DataFrame:
+    """``id``, ``at``, ``source_id`` and ``source_at`` of every seed that an earlier
+    document has, taking the last such document.
+
+    The rows of ``hot`` seeds are spread by id. The first of each share finds its source
+    among the first of the others.
+    """
+
+    def sourced(rows: DataFrame, *keys: str | Column) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("id", "at")
+        place = F.when(~F.col("again"), F.struct("id", "at"))
+        before = F.last(place, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+        rows = rows.withColumn("before", F.when(~F.col("again"), F.struct(before.alias("place"))))
+        return rows.withColumn("source", F.last("before", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))["place"]).drop("before")
+
+    places = places.join(F.broadcast(hot.withColumn("hot", F.lit(True))), "seed", "left")
+    places = places.withColumn("share", F.when(F.col("hot"), F.pmod(F.xxhash64("id"), F.lit(SALT_BUCKETS))))
+    found = stored(sourced(places, "seed", "share").where("source is not null or hot"), "repeated-passages")
+    rest = sourced(found.where("source is null").drop("source"), "seed")
+    both = found.where("source is not null").select("id", "at", "source").union(rest.where("source is not null").select("id", "at", "source"))
+    return both.select("id", "at", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per passage found in an earlier document: the document's id,
     ``start_word`` and ``end_word``, ``source_id`` with ``source_start`` and
@@ -221,49 +245,59 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     without an id and null or short texts give no passage; repeated rows count once.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).where("id is not null")
-    kind = rows.schema["id"].dataType.simpleString()
+    id_kind = rows.schema["id"].dataType
+    kind = id_kind.simpleString()
+
+    def read_seeds(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for w in hashed_words(batch.column(1), LETTERS_AND_DIGITS):
+                at, grams, again = seeds(w)
+                first = np.searchsorted(w.row, np.arange(w.rows))
+                ids = batch.column(0).take(pa.array(w.first + w.row[at]))
+                columns = [ids, pa.array(grams.view(np.int64)), pa.array((at - first[w.row[at]]).astype(np.int32)), pa.array(again)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "seed", "at", "again"])
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for w in hashed_words(batch.column(1), LETTERS_AND_DIGITS):
-                at, grams = with_pairs(w, *seeds(w))
-                first = np.searchsorted(w.row, np.arange(w.rows + 1))
-                ends = np.searchsorted(w.row[at], np.arange(w.rows + 1)).astype(np.int32)
-                found = pa.StructArray.from_arrays([pa.array(grams.view(np.int64)), pa.array((at - first[w.row[at]]).astype(np.int32))], ["seed", "at"])
+                ends = np.searchsorted(w.row, np.arange(w.rows + 1))
                 short = w.hash.astype(np.uint16)  # enough to compare the words of two passages
-                words = [short[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                ids = batch.column(0).slice(w.first, w.rows)
-                arrays = [ids, pa.array(words, pa.binary()), pa.ListArray.from_arrays(pa.array(ends), found)]
-                yield pa.RecordBatch.from_arrays(arrays, names=["id", "words", "seeds"])
-
-    texts = stored(rows.mapInArrow(read, f"id {kind}, words binary, seeds array<struct<seed:bigint,at:int>>"), "repeated-passages")
-    places = texts.select("id", F.explode("seeds").alias("s")).select("id", "s.seed", "s.at")
-    first = places.groupBy("seed").agg(F.min(F.struct("id", "at")).alias("source"), F.max("id").alias("last")).where("last > source.id")
-    first = stored(first.select("seed", F.col("source.id").alias("source_id"), F.col("source.at").alias("source_at")), "repeated-passages")
-    matches = places.join(first, "seed").where("id > source_id").groupBy("id", "source_id")
-    matches = matches.agg(F.collect_set(F.struct("at", "source_at")).alias("matches"))
+                words = [short[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(w.first, w.rows), pa.array(words, pa.binary())], names=["id", "words"])
+
+    def places(texts: DataFrame) -> DataFrame:
+        return texts.mapInArrow(read_seeds, f"id {kind}, seed long, at int, again boolean")
+
+    # The sample only decides how work is spread; every seed of every text is linked.
+    hot = stored(hot_keys(stored(places(rows.sample(BALANCE_SAMPLE, seed=1)), "repeated-passages"), "seed"), "repeated-passages")
+    matches = linked_seeds(places(rows), hot).where("id > source_id").groupBy("id", "source_id")
+    matches = matches.agg(F.collect_set(F.struct("at", "source_at")).alias("matches")).where(F.size("matches") >= LEAST_SEEDS)
 
     def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             owner, found = [], []
             for i, own in enumerate(batch.column(2).to_pylist()):
                 for c in chains([(m["at"], m["source_at"]) for m in own]):
-                    owner.append(i)
-                    found.append(tuple(zip(*c, strict=True)))
+                    if len(c) >= LEAST_SEEDS and c[-1][0] + SEED_WORDS - c[0][0] >= LEAST_SPAN:
+                        owner.append(i)
+                        found.append(tuple(zip(*c, strict=True)))
             ids = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
             places = [pa.array([f[side] for f in found], pa.list_(pa.int32())) for side in (0, 1)]
             yield pa.RecordBatch.from_arrays([*ids, *places], names=["id", "source_id", "a", "b"])
 
-    linked = matches.mapInArrow(chain, f"id {kind}, source_id {kind}, a array<int>, b array<int>")
-    linked = stored(linked, "repeated-passages")
+    pairs = stored(matches.mapInArrow(chain, f"id {kind}, source_id {kind}, a array<int>, b array<int>"), "repeated-passages")
 
-    words = texts.select("id", "words").dropDuplicates(["id"])
-    pairs = linked.join(words.withColumnRenamed("words", "a_words"), "id")
-    sources = words.select(F.col("id").alias("_source"), F.col("words").alias("b_words"))
-    pairs = salted_join(pairs, sources, "source_id", dim_key="_source", hot=hot_keys(linked, "source_id"))
+    def around(words: str, matches: str) -> Column:
+        """The words, of two bytes each, around the matches of a chain."""
+        start, end = F.greatest(F.element_at(matches, 1) - REACH, F.lit(0)), F.element_at(matches, -1) + SEED_WORDS + REACH
+        return F.struct(start.alias("start"), F.substring(words, 2 * start + 1, 2 * (end - start)).alias("words"))
+
+    words = rows.mapInArrow(read_words, f"id {kind}, words binary").dropDuplicates(["id"])
+    for own, matched in (("id", "a"), ("source_id", "b")):
+        side = words.select(F.col("id").alias(own), "words")
+        pairs = pairs.join(side, own).withColumn(f"{matched}_words", around("words", matched)).drop("words")
     pairs = pairs.select("id", "source_id", "a_words", "b_words", "a", "b")
     names = [id_col, "source_id", "start_word", "end_word", "source_start", "source_end", "equal_words"]
-    id_kind = rows.schema["id"].dataType
     schema = T.StructType([T.StructField(n, id_kind if i < 2 else T.IntegerType()) for i, n in enumerate(names)])
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,11 +305,12 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             owner, found = [], []
             known: dict[tuple, list] = {}  # copies of a document meet the same words again
             for i, r in enumerate(batch.to_pylist()):
-                region = r["a_words"], r["b_words"], tuple(r["a"]), tuple(r["b"])
+                here, there = r["a_words"]["start"], r["b_words"]["start"]
+                region = r["a_words"]["words"], r["b_words"]["words"], tuple(x - here for x in r["a"]), tuple(y - there for y in r["b"])
                 if region not in known:
                     known[region] = region_passages(*region)
                 owner += [i] * len(known[region])
-                found += known[region]
+                found += [(a + here, b + here, c + there, d + there, equal) for a, b, c, d, equal in known[region]]
             ids = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
             ends = [pa.array(c, pa.int32()) for c in (zip(*found, strict=True) if found else [[]] * 5)]
             yield pa.RecordBatch.from_arrays([*ids, *ends], names=names)

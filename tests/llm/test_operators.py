@@ -15,7 +15,7 @@ from cartwheel.llm.nearest import nearest
 from cartwheel.llm.packing import pack_documents
 from cartwheel.llm.piece_counts import PieceCounter, piece_counts
 from cartwheel.llm.repeated_lines import without_repeated_lines
-from cartwheel.llm.repeated_passages import repeated_passages
+from cartwheel.llm.repeated_passages import aligned, repeated_passages
 from cartwheel.llm.sharding import shard_documents, smallest_capacity_cuts
 from cartwheel.llm.surrogates import replaced
 from cartwheel.llm.toxicity import toxicity_scores
@@ -55,6 +55,33 @@ def test_whole_passage_is_found_though_its_parts_occur_earlier(spark):
     assert {(r.doc_id, r.source_id) for r in found if r.end_word - r.start_word >= 70} == {(i + 3, i + 2) for i in range(0, 80, 4)}
 
 
+@pytest.mark.parametrize("size, changed", [(50, 5), (80, 16), (150, 30)])
+def test_most_edited_passages_are_found(spark, size, changed):
+    rows = []
+    for i in range(0, 300, 2):
+        shared = prose(size).split()
+        edited = list(shared)
+        for at in RNG.sample(range(size), changed):
+            edited[at] = "new" + edited[at]
+        rows += [(i, f"{prose(60)} {' '.join(shared)} {prose(60)}", 0), (i + 1, f"{prose(30)} {' '.join(edited)} {prose(90)}", 0)]
+    found = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    assert all(r.doc_id == r.source_id + 1 and r.end_word > 30 and r.start_word < 30 + size for r in found)
+    assert len({r.doc_id for r in found}) >= 0.9 * 150
+
+
+def test_alignment_finds_the_best_score():
+    rng = np.random.default_rng(2)
+    for _ in range(200):
+        a, b = (rng.integers(0, 6, rng.integers(1, 20)).astype(np.uint16) for _ in range(2))
+        common = np.zeros((len(a) + 1, len(b) + 1), int)
+        for i, x in enumerate(a, 1):
+            for j, y in enumerate(b, 1):
+                common[i, j] = common[i - 1, j - 1] + 1 if x == y else max(common[i - 1, j], common[i, j - 1])
+        best = max(3 * common[i, j] - i - j for i in range(len(a) + 1) for j in range(len(b) + 1))
+        i, j, equal = aligned(a, b)
+        assert equal == common[i, j] and 3 * equal - i - j == best
+
+
 def test_repeated_lines(spark):
     rows = [(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "a\nb\nc\nd"), (4, "b\nc"), (5, None), (6, ""), (7, "\n\n\n"), (1, "a\nb\nc\nd")]
     got = without_repeated_lines(spark.createDataFrame([(*r, 0) for r in rows], DOCS)).collect()
