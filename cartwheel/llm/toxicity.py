@@ -1,6 +1,6 @@
 """Score documents for toxicity with weak supervision.
 
-Many simple voters look for one sign each: an insult from a small lexicon, a word
+Many simple voters look for one sign each: an insult from a general lexicon, a word
 or word beginning that labelled toxic documents use far more often than clean
 ones, or a pattern such as shouting. A generative model estimates from the votes
 alone how reliable each voter is and which of them vote alike, and so gives every
@@ -25,15 +25,24 @@ from pyspark.sql import types as T
 from cartwheel.llm.words import LETTERS_AND_DIGITS, Words, hashed_words
 
 MOST_LABELLED = 2500
-#: Common English insults that vote even where no labelled document uses them.
-LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "trash", "worthless", "pathetic", "disgusting", "clown"]
-LEXICON_WEIGHT = 5.0  # of an insult that no sampled document uses
+#: Common English insults, which vote even where no labelled document uses them.
+LEXICON = """
+airhead bastard bigot bonehead brainless brat buffoon cheapskate clown coward creep cretin crybaby degenerate despicable
+dimwit dirtbag disgusting dolt douchebag dumb dumbass dunce failure filthy fool freak garbage halfwit hypocrite idiot idiotic
+ignoramus imbecile incompetent jackass jerk lazybones liar loser lowlife maggot moron moronic nitwit numbskull parasite
+pathetic pig psycho rat repulsive scum scumbag simpleton skank sleazebag slob spineless stupid thug trash twit ugly
+vermin weirdo wimp worthless wretch
+""".split()
+LEXICON_WEIGHT = 1.0  # of an insult that no sampled document uses: too little to reject a text alone
+INSULTING_WEIGHT = 5.0  # of a text full of insults, where the sample has none like it
 HEADS = (4, 5, 6)  # bytes of a word's beginning
 VOTERS = 300
 CERTAIN = 12.0  # log likelihood ratio above which a sign's link with the label is no accident
 TOXIC_SHARE = 0.03  # expected of documents before any sign is seen
 SHOUTING = np.uint64(1)  # at least a third of all letters are capitals
 EXCLAIMING = np.uint64(2)  # at least one exclamation mark for ten words
+INSULTING = np.uint64(3)  # at least one insult for ten words
+INSULTS = np.sort(next(hashed_words(pa.array([" ".join(LEXICON)]), LETTERS_AND_DIGITS)).hash)
 
 
 def signs(w: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +54,13 @@ def signs(w: Words) -> tuple[np.ndarray, np.ndarray]:
         found.append(heads ^ np.uint64(size))
     bytes_to = [np.concatenate([[0], np.cumsum(x)])[w.offsets] for x in ((w.data >= 65) & (w.data <= 90), (w.data | 32) - 97 < 26, w.data == 33)]
     capitals, letters, marks = (np.diff(x) for x in bytes_to)
-    for sign, here in ((SHOUTING, (capitals * 3 >= letters) & (letters > 20)), (EXCLAIMING, (marks * 10 >= w.counts()) & (marks > 2))):
+    insults = np.bincount(w.row[np.isin(w.hash, INSULTS)], minlength=w.rows)
+    patterns = {
+        SHOUTING: (capitals * 3 >= letters) & (letters > 20),
+        EXCLAIMING: (marks * 10 >= w.counts()) & (marks > 2),
+        INSULTING: (insults * 10 >= w.counts()) & (insults > 0),
+    }
+    for sign, here in patterns.items():
         rows.append(np.flatnonzero(here))
         found.append(np.full(int(here.sum()), sign))
     return np.concatenate(rows), np.concatenate(found)
@@ -91,16 +106,16 @@ def label_model(votes: np.ndarray, start: np.ndarray, rounds: int = 25) -> np.nd
 
 def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Classifier:
     """Learn from the signs and the label of each sampled document."""
-    lexicon = np.sort(next(hashed_words(pa.array([" ".join(LEXICON)]), LETTERS_AND_DIGITS)).hash)
+    general = np.append(INSULTING, INSULTS)
     if not len(documents) or toxic.all() or not toxic.any():
-        return Classifier(lexicon, np.full(len(lexicon), LEXICON_WEIGHT), -3.5)
+        return Classifier(general, np.where(general == INSULTING, INSULTING_WEIGHT, LEXICON_WEIGHT), -3.5)
     row = np.repeat(np.arange(len(documents)), [len(d) for d in documents])
     names, column = np.unique(np.concatenate(documents), return_inverse=True)
     clean_n, toxic_n = (np.bincount(column[toxic[row] == c], minlength=len(names)) for c in (False, True))
     rate = (toxic_n + 0.1) / (toxic.sum() + 1), (clean_n + 0.1) / ((~toxic).sum() + 1)
     gain = toxic_n * np.log(rate[0] / rate[1]) + clean_n * np.log(rate[1] / rate[0])
     tells = (gain > CERTAIN) & (rate[0] > 20 * rate[1])
-    chosen = np.flatnonzero(tells | np.isin(names, lexicon))
+    chosen = np.flatnonzero(tells | np.isin(names, general))
     chosen = chosen[np.argsort(-gain[chosen], kind="stable")[:VOTERS]]
     place = np.full(len(names), -1)
     place[chosen] = np.arange(len(chosen))
@@ -116,8 +131,8 @@ def fit(documents: list[np.ndarray], toxic: np.ndarray) -> Classifier:
         curve = (table * np.maximum(p * (1 - p), 1e-4)[:, None]).T @ table + ridge
         weights += np.linalg.solve(curve, table.T @ (posterior - p) - ridge @ weights)
     weights, bias = weights[:-1], weights[-1]
-    unseen = np.setdiff1d(lexicon, names)
-    known, weights = np.concatenate([names[chosen], unseen]), np.concatenate([weights, np.full(len(unseen), LEXICON_WEIGHT)])
+    unseen = np.setdiff1d(general, names)
+    known, weights = np.concatenate([names[chosen], unseen]), np.concatenate([weights, np.where(unseen == INSULTING, INSULTING_WEIGHT, LEXICON_WEIGHT)])
     order = np.argsort(known)
     return Classifier(known[order], weights[order], float(bias))
 

@@ -224,9 +224,9 @@ def test_every_mention_of_a_person_is_replaced_alike():
 @pytest.mark.parametrize("labelled", [True, False])
 def test_toxicity(spark, labelled):
     # Insults are made-up words; every fifth document holds one.
-    rows = [(i, prose(40) + (" vrakkol" if i % 5 == 0 else ""), 0) for i in range(300)] + [(900, None, 0), (901, "you idiot", 0)]
+    rows = [(i, prose(40) + (" vrakkol" if i % 5 == 0 else ""), 0) for i in range(300)] + [(900, None, 0), (901, "you idiot", 0), (902, prose(80) + " clown", 0)]
     labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(0, 200 * labelled)], "doc_id long, toxic int")
     got = {r.doc_id: r.score for r in toxicity_scores(spark.createDataFrame(rows, DOCS), labels, name="score").collect()}
-    assert got[900] < 0.3 < 0.7 <= got[901]
+    assert max(got[900], got[902]) < 0.3 < 0.7 <= got[901]
     if labelled:
         assert sum((got[i] >= 0.7) == (i % 5 == 0) for i in range(200, 300)) >= 97
