@@ -24,8 +24,7 @@ from cartwheel.session import stored
 
 SEED_WORDS = 5
 SEED_WINDOW = 4  # a run of 8 equal words always holds a common seed
-LEAST_SEEDS = 2  # of a chain worth aligning, and the words that they span
-LEAST_SPAN = 12
+LEAST_SEEDS = 2  # of a chain worth aligning
 GAP_COST = 0.2  # of a word skipped in either text between two matches
 REACH = 256  # words fetched on either side of a chain
 LEAST_WORDS = 40
@@ -278,7 +277,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             owner, found = [], []
             for i, own in enumerate(batch.column(2).to_pylist()):
                 for c in chains([(m["at"], m["source_at"]) for m in own]):
-                    if len(c) >= LEAST_SEEDS and c[-1][0] + SEED_WORDS - c[0][0] >= LEAST_SPAN:
+                    if len(c) >= LEAST_SEEDS:
                         owner.append(i)
                         found.append(tuple(zip(*c, strict=True)))
             ids = [batch.column(c).take(pa.array(owner, pa.int64())) for c in (0, 1)]
