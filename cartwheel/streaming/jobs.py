@@ -142,7 +142,7 @@ def stream_unpaid_orders(spark: SparkSession, root: str, home: str | None = None
     Orders and payments are logged on their own, so that either may come first by any
     time. Every run that finds something new then writes the list anew: settled orders are gone,
     and an order is back when its payment was replaced or moved to another order."""
-    logs = [f"{home}/{t}" if home else stream_home(spark, "unpaid_orders", root, t) for t in ("customer_orders", "payments")]
+    logs = [f"{home}/{t}" if home else stream_home(spark, f"unpaid_orders-{t}", root, t) for t in ("customer_orders", "payments")]
     order = [F.col("user_id"), P.money("total_amount").alias("total_amount")]
     payment = [F.col("order_id"), F.coalesce(F.col("status") == "succeeded", F.lit(False)).alias("ok")]
     run_stream(table_stream(spark, root, "customer_orders"), spark, logs[0], "order_id", order)

@@ -1,6 +1,7 @@
 """Streams over files that arrive piece by piece, in any order, with stops between."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -93,3 +94,10 @@ def test_files_that_land_together_are_read_by_name(spark, scratch):
         land(spark, scratch, "payments", name, [{"payment_id": "1", "order_id": "A", "status": status}])
     land(spark, scratch, "customer_orders", 0, [{"order_id": "A", "user_id": "U1", "total_amount": "1.00"}])
     assert unpaid(spark, scratch, f"{scratch}/home") == []
+
+
+def test_folders_of_part_files_keep_their_own_state(spark, scratch):
+    """Without a home of its own, a job keeps its state by the folder that it reads."""
+    land(spark, scratch, "customer_orders", 0, [{"order_id": k, "user_id": "U1", "total_amount": "1.00"} for k in "AB"])
+    land(spark, scratch, "payments", 0, [{"payment_id": "1", "order_id": "A", "status": "succeeded"}])
+    assert unpaid(spark, scratch, None) == [("B", "U1", Decimal("1.00"), 0)]
