@@ -27,3 +27,15 @@ def test_header_only(spark, tmp_path):
     (tmp_path / "t.csv").write_text("a,b\n")
     df = read_raw_csv(spark, str(tmp_path / "t.csv"))
     assert df.columns == ["a", "b", POS] and df.count() == 0
+
+
+def test_line_breaks_in_some_splits_only(spark, tmp_path):
+    rows = [[str(i), 'a "b"\nc' if i == 1500 else "plain", ""] for i in range(3000)]
+    with open(tmp_path / "t.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f).writerows([["id", "b", "c"], *rows])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = read_raw_csv(spark, str(tmp_path / "t.csv")).orderBy(POS).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [list(r)[:3] for r in got] == [[v or None for v in r] for r in rows]
