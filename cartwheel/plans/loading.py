@@ -158,14 +158,14 @@ def _root_id(root: str) -> str:
 
 def classify(bound: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Classified distinct rows per table; references checked parents first
-    against kept parents. Each table is checkpointed once, so its children
+    against kept parents. Each table is stored once, so its children
     and its writes reuse the same rows."""
     shared = CL.shared_email_set(bound["users"])
     out: dict[str, DataFrame] = {}
     kept: dict[str, DataFrame] = {}
     for spec in SHOP_TABLES:
         rows = CL.classify_table(bound[spec.name], spec.name, shared if spec.name == "users" else None)
-        rows = checkpointed(CL.check_references(rows, spec.name, kept, bound[spec.name]))
+        rows = stored(CL.check_references(rows, spec.name, kept, bound[spec.name]), f"classified-{spec.name}")
         out[spec.name] = rows
         kept[spec.name] = CL.kept_rows(rows)
     return out
