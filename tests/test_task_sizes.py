@@ -2,6 +2,8 @@
 
 from pyspark.sql import functions as F
 
+from cartwheel.plans.shop import Shop
+from cartwheel.schema import SPECS
 from cartwheel.session import apply_runtime_conf
 
 
@@ -13,3 +15,15 @@ def test_large_files_are_read_in_small_splits(spark, scratch):
         assert spark.read.parquet(f"{scratch}/t").rdd.getNumPartitions() > 1
     finally:
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
+def test_shuffles_of_large_tables_get_more_tasks_than_the_session_asks_for(spark, scratch):
+    digits = F.concat(F.hex(F.xxhash64("id")), F.hex(F.xxhash64(-F.col("id"))))
+    rows = spark.range(0, 1_000_000, 1, 4).select(digits.alias("user_id"), *[F.lit("x").alias(c) for c in SPECS["users"].columns[1:]])
+    rows.write.parquet(f"{scratch}/users.parquet")  # about 30 MB
+    own = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        assert Shop(spark, scratch).users.rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", own)
