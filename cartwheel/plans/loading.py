@@ -256,12 +256,13 @@ def cascade_delete_tables(shop: Shop) -> dict[str, DataFrame]:
     hot_users = hot_keys(shop.raw("customer_orders"), "user_id")
     hot_item_orders = hot_keys(shop.raw("order_items"), "order_id")
     hot_payment_orders = hot_keys(shop.raw("payments"), "order_id")
-    deleted_orders = salted_join(shop.orders, deleted_users, "user_id", "left_semi", hot=hot_users).select("order_id")
-    deleted_orders = stored(deleted_orders, "deleted-orders")  # read by two tables
+    marked_users = deleted_users.withColumn("_deleted", F.lit(True))
+    orders = stored(salted_join(shop.orders, marked_users, "user_id", "left", hot=hot_users), "marked-orders")  # read by three tables
+    deleted_orders = orders.where("_deleted").select("order_id")
     return {
         "users": shop.users.join(deleted_users, "user_id", "left_anti"),
         "products": shop.products,
-        "customer_orders": salted_join(shop.orders, deleted_users, "user_id", "left_anti", hot=hot_users),
+        "customer_orders": orders.where("_deleted is null").drop("_deleted"),
         "order_items": salted_join(shop.items, deleted_orders, "order_id", "left_anti", hot=hot_item_orders),
         "payments": salted_join(shop.payments, deleted_orders, "order_id", "left_anti", hot=hot_payment_orders),
     }
@@ -275,8 +276,9 @@ def cascade_delete(spark: SparkSession, root: str, out_dir: str | None = None) -
     reduced = cascade_delete_tables(shop)
     for name, df in reduced.items():
         df.write.mode("errorifexists").parquet(f"{out_dir}/{name}.parquet")
+    # There is one current row for each key, so only the keys need to be counted.
     counts = [
-        shop.current(name)
+        shop.raw(name).select(SPECS[name].key).distinct()
         .agg(F.count(F.lit(1)).alias("before"))
         .select(F.lit(name).alias("table_name"), "before")
         .join(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import SPECS
 from cartwheel.session import apply_runtime_conf
+from cartwheel.sources.tables import with_position
 
 
 def test_large_files_are_read_in_small_splits(spark, scratch):
@@ -27,3 +28,10 @@ def test_shuffles_of_large_tables_get_more_tasks_than_the_session_asks_for(spark
         assert Shop(spark, scratch).users.rdd.getNumPartitions() > 1
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", own)
+
+
+def test_positions_keep_the_order_of_files_without_their_folder(spark, scratch):
+    spark.range(0, 40, 1, 4).write.parquet(f"{scratch}/t")
+    rows = with_position(spark.read.parquet(f"{scratch}/t")).select("*", F.input_file_name().alias("path")).collect()
+    assert not any(scratch in r["_pos"]["file"] for r in rows)
+    assert sorted(rows, key=lambda r: r["_pos"]) == sorted(rows, key=lambda r: (r["path"], r["_pos"]["row"]))
