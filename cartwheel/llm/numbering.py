@@ -17,18 +17,20 @@ def numbered(rows: DataFrame, group: str, spread_by: list[Column], name: str, pa
     twice and should be a stored table.
     """
     rows = rows.withColumn("_part", F.pmod(F.xxhash64(*spread_by), F.lit(parts)).cast("int"))
-    before = Window.partitionBy("_group").orderBy("_own_part").rowsBetween(Window.unboundedPreceding, -1)
+    # A struct is equal to another that holds null too, so that the join finds the rows
+    # where the numbering has put them and whole rows are shuffled once.
+    rows = rows.withColumn("_group", F.struct(group))
+    before = Window.partitionBy("_group").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy(F.col(group).alias("_group"), F.col("_part").alias("_own_part"))
+        rows.groupBy("_group", "_part")
         .agg(F.count("*").alias("_n"))
         .withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
-    within = Window.partitionBy(group, "_part").orderBy(*spread_by)
-    same = F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_own_part"))
+    within = Window.partitionBy("_group", "_part").orderBy(*spread_by)
     return (
         rows.withColumn("_at", F.row_number().over(within) - 1)
-        .join(starts, same)
+        .join(starts, ["_group", "_part"])
         .withColumn(name, F.col("_start") + F.col("_at"))
-        .drop("_group", "_part", "_own_part", "_start", "_at")
+        .drop("_group", "_part", "_start", "_at")
     )
