@@ -9,11 +9,15 @@ the first ``n - need + 1`` of either, and k shared ones within the first
 1. Equal sets are joined by their fingerprint; from here on each set counts once.
 2. Of the shingles whose hash lies below a bound, those found in no other set are
    counted. A set with more than ``n - need`` of them has no partner, which
-   settles nearly all documents that are not near copies.
-3. The sets that remain order their shingles from rare to frequent. Each picks how
+   settles most documents that are not near copies.
+3. In a large corpus, many shingles of unrelated texts coincide by chance, but hardly
+   ever all those of one small range of hashes. The other sets are therefore divided
+   into such ranges. A set with more ranges that no other set has alike than two similar
+   sets can have shingles apart has no partner either.
+4. The sets that remain order their shingles from rare to frequent. Each picks how
    far to lengthen its prefix, and so how many shared shingles to ask for, by the
    estimated cost of its candidates.
-4. In every list of sets with a common prefix shingle, all are compared with the
+5. In every list of sets with a common prefix shingle, all are compared with the
    most typical one first. Sets that are then still in different groups are compared
    with each other, unless what is known of both rules a link out. A large group of
    near copies thus takes few more comparisons than it has members, and no link
@@ -39,6 +43,7 @@ from cartwheel.session import stored
 
 MOST_SHARED = 8  # longest extension of a prefix
 SECOND = np.uint64(0x2545F4914F6CDD1D)
+BITS = 1 << 25  # of the table that picks rows without a shuffle
 MARKS = ("m0", "m1", "m2", "m3")  # 64 bits each
 
 
@@ -53,10 +58,46 @@ def marks_of(grams: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
     return list(marks.view(np.int64))
 
 
-def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, below: float) -> DataFrame:
+def most_apart(n: np.ndarray | Column, percent: int) -> np.ndarray | Column:
+    """Most shingles that only one of two similar sets has, one of them having n."""
+    return n * (100 - percent) / percent
+
+
+def ranges_of(grams: np.ndarray, ends: np.ndarray, percent: int) -> tuple[pa.ListArray, pa.ListArray]:
+    """Fingerprints of each set's shingles within equal ranges of hashes.
+
+    The number of ranges follows the size of the set. The second list holds those for the
+    numbers of ranges that similar sets of other sizes have, so that any two can be matched.
+    """
+    n = np.diff(ends)
+
+    def halvings(n: np.ndarray) -> np.ndarray:
+        return np.ceil(np.log2(1.5 * most_apart(n, percent) + 2)).astype(np.int64)
+
+    own, least, most = halvings(n), halvings(n * percent / 100), halvings(n * 100 / percent)
+    row, value = np.repeat(np.arange(len(n)), n), mixed(grams ^ SECOND)
+    found = [(row[:0], value[:0], row[:0] > 0)]
+    for times in range(least.min(initial=1), most.max(initial=0) + 1):
+        at = np.flatnonzero(((least <= times) & (times <= most))[row])
+        if len(at):
+            part = grams[at] >> np.uint64(64 - times)
+            first = np.flatnonzero(np.concatenate([[True], (row[at][1:] != row[at][:-1]) | (part[1:] != part[:-1])]))
+            of = row[at][first]
+            found.append((of, mixed(np.add.reduceat(value[at], first) + np.uint64(times)), own[of] == times))
+    of, sums, same = map(np.concatenate, zip(*found, strict=True))
+    order = np.argsort(of, kind="stable")
+    lists = []
+    for chosen in (order[same[order]], order[~same[order]]):
+        starts = np.searchsorted(of[chosen], np.arange(len(n) + 1)).astype(np.int32)
+        lists.append(pa.ListArray.from_arrays(pa.array(starts), pa.array(sums[chosen].view(np.int64))))
+    return lists[0], lists[1]
+
+
+def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, below: float, percent: int | None = None) -> DataFrame:
     """Per document ``id``, ``n`` (distinct shingles), ``key`` and ``key2`` (a
     fingerprint of the set), its marks, and ``tokens``: its shingles' hashes, as far as
-    they lie in the lowest ``below`` of all hashes."""
+    they lie in the lowest ``below`` of all hashes. With a ``percent``, also the
+    fingerprints of its ``ranges`` and ``other_ranges``."""
     bound = np.uint64(min(int(below * 2**64), 2**64 - 1))
 
     def sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,11 +122,14 @@ def shingle_sets(docs: DataFrame, id_col: str, text_col: str, size: int, below:
                 tokens = pa.ListArray.from_arrays(pa.array(kept), pa.array(grams[low].view(np.int64)))
                 ids = batch.column(0).slice(w.first, w.rows)
                 columns = [ids, pa.array(np.diff(ends)), *keys, *map(pa.array, marks_of(grams, ends)), tokens]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "key", "key2", *MARKS, "tokens"])
+                columns += ranges_of(grams, ends, percent) if percent else []
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "key", "key2", *MARKS, "tokens", *ranges])
 
+    ranges = ["ranges", "other_ranges"] if percent else []
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(sets, f"id {kind}, n long, key long, key2 long, {', '.join(f'{m} long' for m in MARKS)}, tokens array<long>")
+    lists = ", ".join(f"{c} array<long>" for c in ["tokens", *ranges])
+    return rows.mapInArrow(sets, f"id {kind}, n long, key long, key2 long, {', '.join(f'{m} long' for m in MARKS)}, {lists}")
 
 
 def hash_of(words: np.ndarray) -> np.uint64:
@@ -113,6 +157,32 @@ def possible(sets: DataFrame, percent: int) -> DataFrame:
     ).select("key")
 
 
+def still_possible(sets: DataFrame, percent: int) -> DataFrame:
+    """``key`` of the sets whose ``ranges`` leave room for a partner."""
+    own = sets.select("key", F.explode("ranges").alias("range"), F.lit(True).alias("own"))
+    ranges = own.union(sets.select("key", F.explode("other_ranges"), F.lit(False)))
+    alone = ranges.groupBy("range").agg(F.min("key").alias("key"), F.max("key").alias("last"), F.max("own").alias("own"))
+    alone = alone.where("own and key = last").groupBy("key").agg(F.count("*").alias("alone"))
+    each = sets.where("n > 0").select("key", "n").distinct()
+    return each.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= most_apart(F.col("n"), percent)).select("key")
+
+
+def picked(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose ``column`` is one of the single column ``values``, and few others.
+
+    Rows are picked where they are stored, without a shuffle. What is sent to every task
+    is a table of bits, whose size has a bound however many values there are.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(BITS))
+
+    marks = values.select(place(values.columns[0]).alias("_at")).groupBy(F.expr("_at div 64").alias("_word"))
+    marks = marks.agg(F.expr("bit_or(shiftleft(1L, cast(_at % 64 as int)))").alias("_marks"))
+    found = rows.withColumn("_at", place(column)).withColumn("_word", F.expr("_at div 64")).join(F.broadcast(marks), "_word")
+    return found.where(F.getbit("_marks", (F.col("_at") % 64).cast("int")) == 1).select(*rows.columns)
+
+
 def prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """One row per set and prefix shingle: ``token``, ``key``, ``n``, ``asks``
     (shared prefix shingles to ask for), ``rare`` (shingles of no other set) and marks."""
@@ -197,10 +267,11 @@ def similar_groups(
     all_sets = stored(shingle_sets(docs, id_col, text_col, size, below), "similar-texts")
     keys = possible(all_sets, percent)
     chosen = all_sets.join(keys, "key", "left_semi").groupBy("key", "key2").agg(F.min("id").alias("id")).where("id is not null")
-    chosen = stored(chosen, "similar-texts")
-    texts = docs.select(id_col, text_col).join(chosen.select(F.col("id").alias(id_col)).distinct(), id_col, "left_semi")
-    sets = shingle_sets(texts, id_col, text_col, size, 1.0).join(chosen, ["id", "key", "key2"], "left_semi")
-    sets = stored(sets.dropDuplicates(["key"]).select("key", "n", *MARKS, "tokens"), "similar-texts")
+    # Both selections may let other sets pass, which does no harm: these find no partner.
+    texts = picked(docs.select(id_col, text_col).where(F.col(id_col).isNotNull()), id_col, chosen.select("id"))
+    sets = stored(shingle_sets(texts, id_col, text_col, size, 1.0, percent), "similar-texts")
+    sets = picked(sets.select("key", "n", *MARKS, "tokens"), "key", still_possible(sets, percent))
+    sets = stored(sets.dropDuplicates(["key"]), "similar-texts")
     groups = connected(near_copy_links(sets, percent))
 
     each = all_sets.where("n > 0").groupBy("key", "key2").agg(F.min("id").alias("least"))

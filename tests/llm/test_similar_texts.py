@@ -3,7 +3,7 @@
 import random
 import re
 
-from cartwheel.llm.similar_texts import similar_groups
+from cartwheel.llm.similar_texts import shingle_sets, similar_groups, still_possible
 
 
 def shingles(text, size):
@@ -55,3 +55,17 @@ def test_odd_rows(spark):
     rows = [(3, "a b c"), (3, "a b c"), (None, "a b c"), (5, "a b c")]
     got = sorted(map(tuple, similar_groups(spark.createDataFrame(rows, kind)).collect()), key=str)
     assert got == [(3, 1, 3), (3, 1, 3), (5, 1, 3), (None, 1, None)]
+
+
+def test_shingles_shared_by_chance_leave_no_partner(spark):
+    """Unrelated texts of the same phrases, and one near copy."""
+    rng = random.Random(7)
+    phrases = [" ".join(rng.choices([f"w{i}" for i in range(900)], k=3)) for _ in range(400)]
+    order = [rng.sample(range(400), 100) for _ in range(40)]
+    texts = [(i, " ".join(phrases[p] for p in ps)) for i, ps in enumerate(order)]
+    copy = texts[0][1].split()
+    copy[50] = "changed"
+    texts.append((40, " ".join(copy)))
+    sets = shingle_sets(spark.createDataFrame(texts, "doc_id long, text string"), "doc_id", "text", 3, 1.0, 90)
+    left = sets.join(still_possible(sets, 90), "key").select("id")
+    assert {r.id for r in left.collect()} == {0, 40}
