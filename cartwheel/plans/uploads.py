@@ -8,12 +8,15 @@ from cartwheel.operators import uploads as UP
 from cartwheel.operators.audit import upload_audit_trail as audit_trail
 from cartwheel.plans.shop import Shop
 from cartwheel.schema import SHOP_TABLES, SPECS
-from cartwheel.session import checkpointed, new_output_dir, stored
+from cartwheel.session import checkpointed, new_output_dir, shuffle_size, stored
 from cartwheel.sources import uploads as U
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return U.parse_uploads(Shop(spark, root).raw("upload_files"))
+    """The uploaded files, parsed. They are dealt out first: thousands of short files fit
+    into one stored block, which a single task would read, parse and sort."""
+    files = Shop(spark, root).raw("upload_files")
+    return U.parse_uploads(files.repartition(shuffle_size(spark), "file_id"))
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
