@@ -19,6 +19,16 @@ def test_large_files_are_read_in_small_splits(spark, scratch):
         spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
 
 
+def test_a_split_stays_small_however_large_the_table(spark, scratch):
+    spark.range(0, 3_000_000, 1, 1).select(F.xxhash64("id").alias("x")).write.parquet(f"{scratch}/t")  # 24 MB
+    apply_runtime_conf(spark)
+    spark.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    try:
+        assert spark.read.parquet(f"{scratch}/t").rdd.getNumPartitions() >= 5
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+
+
 def test_uploaded_files_of_one_block_are_parsed_by_several_tasks(spark, scratch):
     # Made-up uploads for the test.
     files = spark.range(0, 200, 1, 1).select(
